@@ -40,6 +40,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def committed_snapshots(spark: SparkSession, target: str) -> list[str]:
     """Committed snapshot folders under ``target``, oldest first."""
     fs, hadoop_path = _filesystem(spark, target)
