@@ -50,7 +50,7 @@ def extract_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct request: accepted or not, and how many rows its extract holds."""
     requests, codes, sources = _inputs(spark, data_dir)
     table_columns = {ds: df.columns for ds, df in sources.items()}
-    validation = batch.validate_extract_requests(requests, codes, table_columns)
+    validation = batch.checkpointed(batch.validate_extract_requests(requests, codes, table_columns))
     matches = batch.request_matches(batch.request_rows(validation, codes, sources))
     return batch.request_counts(validation, matches)
 

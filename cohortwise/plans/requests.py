@@ -19,8 +19,13 @@ requests on one table are then answered by a single pass over that table
   few rows are tested against every request with a broadcast
   nested-loop join on the window condition.
 * Age bounds are checked on the joined rows.
-* Code lists are matched with the join of :mod:`cohortwise.operators.cohort_match`,
-  keyed by the cohort each request names.
+* Code lists: the lists of the cohorts that the requests name become
+  literal predicates (as for a caller's own list, see
+  :func:`cohortwise.functions.codes.prefix_match`). Each row is tested
+  against every named cohort once and expanded to the cohorts it matches,
+  plus ``*`` for requests without a list; the month join then also keys on
+  that cohort. A (row, request) pair therefore meets at most once, nothing
+  needs de-duplicating, and the whole pass stays on the map side.
 
 :func:`run_extract_requests` writes the batch out: the rejected requests
 with their reason (quarantine), every matching row tagged with its request
@@ -40,23 +45,15 @@ from pyspark.sql import functions as F
 
 from cohortwise import schemas as S
 from cohortwise.functions.ages import age_at_service
-from cohortwise.operators.cohort_match import (
-    ROW_ID,
-    broadcast_if_small,
-    exact_code_table,
-    exact_hits,
-    prefix_code_table,
-    prefix_hits,
-    with_row_id,
-)
+from cohortwise.functions.codes import MAX_LITERAL_CODES, exact_match, prefix_match
+from cohortwise.functions.logic import any_of
+from cohortwise.operators.cohort_match import broadcast_if_small
 from cohortwise.operators.filters import valid_patient_predicate
-from cohortwise.sources.sinks import latest_snapshot, write_extract
+from cohortwise.plans.code_lists import normalized_code
+from cohortwise.sources.sinks import latest_snapshot, shared_work_dir, write_extract
 
 log = logging.getLogger(__name__)
 
-DATASETS = (S.DISCHARGES, S.CLAIMS)
-PREFIX_SYSTEMS = (S.ICD10CA, S.CCI)
-EXACT_SYSTEMS = (S.ICD9,)
 RECORD_IDS = {S.DISCHARGES: S.STAY_ID, S.CLAIMS: S.CLAIM_ID}
 
 REQUEST_FIELDS = ("request_id", "dataset", "start_date", "end_date",
@@ -65,6 +62,10 @@ REQUEST_FIELDS = ("request_id", "dataset", "start_date", "end_date",
 # Requests expanded to months are broadcast up to this many rows.
 MAX_BROADCAST_REQUEST_MONTHS = 5_000_000
 
+# Most codes the requests of one batch may name together; they become
+# literal predicates, like a caller's own code list.
+MAX_CODES_PER_BATCH = MAX_LITERAL_CODES
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; a resubmitted request is an identical copy."""
@@ -119,19 +120,60 @@ def validate_extract_requests(requests: DataFrame, codes: DataFrame,
     return joined.select(*REQUEST_FIELDS, reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 
-def _code_presence(codes: DataFrame, systems: Sequence[str]) -> DataFrame:
-    """Cohorts that have at least one non-NULL code of ``systems``."""
-    return (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
-            .select(F.col("cohort_id").alias("_coded_cohort")).distinct())
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder, with its lineage cut.
+
+    Used for the small validated request table, which several size checks
+    and both table passes read. It is cached while being saved, so it is
+    computed once.
+    """
+    shared_work_dir(df.sparkSession)
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
+NO_CODE_KEY = "*"
 
 
 def _requests_for(valid: DataFrame, codes: DataFrame, dataset: str,
                   systems: Sequence[str]) -> DataFrame:
+    """Valid requests on one dataset, each with the key its rows must carry:
+    its cohort id when the cohort has codes of ``systems``, else ``*``."""
     chosen = valid.filter(F.col("is_valid") & (F.col("dataset") == F.lit(dataset)))
-    coded = _code_presence(codes, systems)
-    return (chosen.join(broadcast_if_small(coded), chosen["cohort_id"] == coded["_coded_cohort"], "left")
-            .select("request_id", "start_date", "end_date", "age_lower", "age_upper", "cohort_id",
-                    F.col("_coded_cohort").isNotNull().alias("_needs_codes")))
+    coded = (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
+             .select(F.col("cohort_id").alias("_coded_cohort")).distinct())
+    joined = chosen.join(broadcast_if_small(coded), chosen["cohort_id"] == coded["_coded_cohort"], "left")
+    key = F.when(F.col("_coded_cohort").isNotNull(), F.col("cohort_id").cast("string")).otherwise(
+        F.lit(NO_CODE_KEY))
+    return joined.select("request_id", "start_date", "end_date", "age_lower", "age_upper",
+                         "cohort_id", key.alias("_code_key"))
+
+
+def _code_lists(requests: DataFrame, codes: DataFrame,
+                systems: Sequence[str]) -> dict[int, dict[str, list[str]]]:
+    """The code lists of the cohorts the requests name, normalised, brought
+    to the driver after a bounded read (they become literal predicates)."""
+    named = requests.filter(F.col("_code_key") != F.lit(NO_CODE_KEY)).select("cohort_id").distinct()
+    chosen = (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
+              .join(broadcast_if_small(named), "cohort_id")
+              .select("cohort_id", "code_system",
+                      normalized_code(F.col("code_system"), F.col("code")).alias("c"))
+              .distinct())
+    found = chosen.limit(MAX_CODES_PER_BATCH + 1).collect()
+    if len(found) > MAX_CODES_PER_BATCH:
+        raise ValueError(f"the requests name more than {MAX_CODES_PER_BATCH} codes")
+    lists: dict[int, dict[str, list[str]]] = {}
+    for row in found:
+        lists.setdefault(int(row["cohort_id"]), {}).setdefault(row["code_system"], []).append(row["c"])
+    return {cid: {k: sorted(v) for k, v in by_system.items()} for cid, by_system in lists.items()}
+
+
+def _matched_keys(tests: Mapping[int, Column]) -> Column:
+    """Per row: the ids of the cohorts whose test passes, plus ``*``."""
+    entries = [F.when(test, F.lit(str(cid))) for cid, test in sorted(tests.items())]
+    return F.array(*entries, F.lit(NO_CODE_KEY))
 
 
 def _by_month(requests: DataFrame) -> DataFrame:
@@ -148,57 +190,55 @@ def _age_test(age: Column) -> Column:
     return lower.isNull() | ((age >= lower) & (upper.isNull() | (age <= upper)))
 
 
-def _with_codes(candidates: DataFrame, codes: DataFrame, keep: Sequence[str],
-                prefix: bool) -> DataFrame:
-    plain = candidates.filter(~F.col("_needs_codes")).select(*keep)
-    coded = candidates.filter(F.col("_needs_codes"))
-    if prefix:
-        table = prefix_code_table(codes, PREFIX_SYSTEMS)
-        hits = prefix_hits(coded, table, keep=keep, along=["cohort_id"], group="request_id")
-    else:
-        table = exact_code_table(codes, EXACT_SYSTEMS)
-        hits = exact_hits(coded, table, keep=keep, along=["cohort_id"], group="request_id")
-    return plain.unionByName(hits)
-
-
 def stay_request_rows(valid: DataFrame, codes: DataFrame, stays: DataFrame) -> DataFrame:
     """``request_id`` plus every stay column, one row per valid stay request
     and qualifying stay (repeated source rows repeated)."""
-    requests = _requests_for(valid, codes, S.DISCHARGES, PREFIX_SYSTEMS)
+    requests = checkpointed(_requests_for(valid, codes, S.DISCHARGES, (S.ICD10CA, S.CCI)))
+    tests = {}
+    for cid, lists in _code_lists(requests, codes, (S.ICD10CA, S.CCI)).items():
+        parts = []
+        if lists.get(S.ICD10CA):
+            parts.append(prefix_match(S.DIAGNOSIS_SLOTS, lists[S.ICD10CA]))
+        if lists.get(S.CCI):
+            parts.append(prefix_match(S.INTERVENTION_SLOTS, lists[S.CCI]))
+        tests[cid] = any_of(parts)
     source_columns = list(stays.columns)
-    rows = with_row_id(stays.filter(valid_patient_predicate()
-                                    & F.col(S.ADMISSION_DATE).isNotNull()
-                                    & F.col(S.SEPARATION_DATE).isNotNull()))
+    rows = (stays.filter(valid_patient_predicate()
+                         & F.col(S.ADMISSION_DATE).isNotNull()
+                         & F.col(S.SEPARATION_DATE).isNotNull())
+            .select(*source_columns, F.explode(_matched_keys(tests)).alias("_code_key"))
+            .filter(F.col("_code_key").isNotNull()))
     admitted, separated = F.col(S.ADMISSION_DATE), F.col(S.SEPARATION_DATE)
     inside = ((admitted >= F.col("start_date")) & (separated <= F.col("end_date"))
               & _age_test(F.col(S.AGE_YEAR)))
     ordered = (rows.filter(admitted <= separated)
                .withColumn("_month", F.trunc(S.ADMISSION_DATE, "MM"))
-               .join(_by_month(requests), "_month")
+               .join(_by_month(requests), ["_month", "_code_key"])
                .filter(inside))
     inverted = (rows.filter(admitted > separated)
-                .join(broadcast_if_small(requests), inside))
+                .join(broadcast_if_small(requests, MAX_BROADCAST_REQUEST_MONTHS), "_code_key")
+                .filter(inside))
     keep = ["request_id", *source_columns]
-    carried = [ROW_ID, "cohort_id", "_needs_codes", *keep]
-    candidates = ordered.select(*carried).unionByName(inverted.select(*carried))
-    return _with_codes(candidates, codes, keep, prefix=True)
+    return ordered.select(*keep).unionByName(inverted.select(*keep))
 
 
 def claim_request_rows(valid: DataFrame, codes: DataFrame, claims: DataFrame) -> DataFrame:
     """``request_id`` plus every claim column, one row per valid claim request
     and qualifying claim (repeated source rows repeated)."""
-    requests = _requests_for(valid, codes, S.CLAIMS, EXACT_SYSTEMS)
+    requests = checkpointed(_requests_for(valid, codes, S.CLAIMS, (S.ICD9,)))
+    tests = {cid: exact_match(S.CLAIM_DIAGNOSIS_SLOTS, lists[S.ICD9])
+             for cid, lists in _code_lists(requests, codes, (S.ICD9,)).items()}
     source_columns = list(claims.columns)
-    rows = with_row_id(claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull()))
+    rows = (claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull())
+            .select(*source_columns, F.explode(_matched_keys(tests)).alias("_code_key"))
+            .filter(F.col("_code_key").isNotNull()))
     served = F.col(S.SERVICE_DATE)
     inside = ((served >= F.col("start_date")) & (served <= F.col("end_date"))
               & _age_test(age_at_service()))
-    candidates = (rows.withColumn("_month", F.trunc(S.SERVICE_DATE, "MM"))
-                  .join(_by_month(requests), "_month")
-                  .filter(inside))
-    keep = ["request_id", *source_columns]
-    carried = [ROW_ID, "cohort_id", "_needs_codes", *keep]
-    return _with_codes(candidates.select(*carried), codes, keep, prefix=False)
+    matched = (rows.withColumn("_month", F.trunc(S.SERVICE_DATE, "MM"))
+               .join(_by_month(requests), ["_month", "_code_key"])
+               .filter(inside))
+    return matched.select("request_id", *source_columns)
 
 
 def request_rows(valid: DataFrame, codes: DataFrame,
@@ -271,7 +311,7 @@ def run_extract_requests(requests: DataFrame, codes: DataFrame, sources: Mapping
     spark = requests.sparkSession
     base = out_dir.rstrip("/")
     table_columns = {ds: list(df.columns) for ds, df in sources.items()}
-    validation = validate_extract_requests(requests, codes, table_columns)
+    validation = checkpointed(validate_extract_requests(requests, codes, table_columns))
     quarantine = latest_snapshot(spark, f"{base}/quarantine")
     if quarantine is None:
         quarantine = write_extract(validation.filter(~F.col("is_valid")), f"{base}/quarantine")

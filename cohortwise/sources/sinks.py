@@ -55,8 +55,8 @@ def committed_snapshots(spark: SparkSession, target: str) -> list[str]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
             if fs.exists(_child(spark, status.getPath().toString(), SUCCESS_MARKER)):
-                found.append((name, status.getPath().toString()))
-    return [p for _, p in sorted(found)]
+                found.append(name)
+    return [f"{target.rstrip('/')}/{name}" for name in sorted(found)]
 
 
 def latest_snapshot(spark: SparkSession, target: str) -> str | None:
