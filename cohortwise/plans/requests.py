@@ -93,8 +93,7 @@ def validate_extract_requests(requests: DataFrame, codes: DataFrame,
     """
     unique = distinct_requests(requests).select(*REQUEST_FIELDS)
     known = codes.select(F.col("cohort_id").alias("_known_cohort")).distinct()
-    joined = unique.join(broadcast_if_small(known),
-                         unique["cohort_id"] == known["_known_cohort"], "left")
+    joined = unique.join(known, unique["cohort_id"] == known["_known_cohort"], "left")
     dataset = F.col("dataset")
     allowed = None
     for name, cols in table_columns.items():
@@ -144,7 +143,7 @@ def _requests_for(valid: DataFrame, codes: DataFrame, dataset: str,
     chosen = valid.filter(F.col("is_valid") & (F.col("dataset") == F.lit(dataset)))
     coded = (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
              .select(F.col("cohort_id").alias("_coded_cohort")).distinct())
-    joined = chosen.join(broadcast_if_small(coded), chosen["cohort_id"] == coded["_coded_cohort"], "left")
+    joined = chosen.join(coded, chosen["cohort_id"] == coded["_coded_cohort"], "left")
     key = F.when(F.col("_coded_cohort").isNotNull(), F.col("cohort_id").cast("string")).otherwise(
         F.lit(NO_CODE_KEY))
     return joined.select("request_id", "start_date", "end_date", "age_lower", "age_upper",
@@ -157,7 +156,7 @@ def _code_lists(requests: DataFrame, codes: DataFrame,
     to the driver after a bounded read (they become literal predicates)."""
     named = requests.filter(F.col("_code_key") != F.lit(NO_CODE_KEY)).select("cohort_id").distinct()
     chosen = (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
-              .join(broadcast_if_small(named), "cohort_id")
+              .join(named, "cohort_id")
               .select("cohort_id", "code_system",
                       normalized_code(F.col("code_system"), F.col("code")).alias("c"))
               .distinct())
@@ -170,10 +169,13 @@ def _code_lists(requests: DataFrame, codes: DataFrame,
     return {cid: {k: sorted(v) for k, v in by_system.items()} for cid, by_system in lists.items()}
 
 
-def _matched_keys(tests: Mapping[int, Column]) -> Column:
-    """Per row: the ids of the cohorts whose test passes, plus ``*``."""
-    entries = [F.when(test, F.lit(str(cid))) for cid, test in sorted(tests.items())]
-    return F.array(*entries, F.lit(NO_CODE_KEY))
+def _code_test(tests: Mapping[int, Column]) -> Column:
+    """For a (row, request) pair: the test of the request's own cohort, or
+    true when the request has no code list. Only one branch is evaluated."""
+    choice = F.when(F.col("_code_key") == F.lit(NO_CODE_KEY), F.lit(True))
+    for cid, test in sorted(tests.items()):
+        choice = choice.when(F.col("cohort_id") == F.lit(cid), test)
+    return F.coalesce(choice.otherwise(F.lit(False)), F.lit(False))
 
 
 def _by_month(requests: DataFrame) -> DataFrame:
@@ -203,21 +205,18 @@ def stay_request_rows(valid: DataFrame, codes: DataFrame, stays: DataFrame) -> D
             parts.append(prefix_match(S.INTERVENTION_SLOTS, lists[S.CCI]))
         tests[cid] = any_of(parts)
     source_columns = list(stays.columns)
-    rows = (stays.filter(valid_patient_predicate()
-                         & F.col(S.ADMISSION_DATE).isNotNull()
-                         & F.col(S.SEPARATION_DATE).isNotNull())
-            .select(*source_columns, F.explode(_matched_keys(tests)).alias("_code_key"))
-            .filter(F.col("_code_key").isNotNull()))
+    rows = stays.filter(valid_patient_predicate()
+                        & F.col(S.ADMISSION_DATE).isNotNull()
+                        & F.col(S.SEPARATION_DATE).isNotNull())
     admitted, separated = F.col(S.ADMISSION_DATE), F.col(S.SEPARATION_DATE)
     inside = ((admitted >= F.col("start_date")) & (separated <= F.col("end_date"))
-              & _age_test(F.col(S.AGE_YEAR)))
+              & _age_test(F.col(S.AGE_YEAR)) & _code_test(tests))
     ordered = (rows.filter(admitted <= separated)
                .withColumn("_month", F.trunc(S.ADMISSION_DATE, "MM"))
-               .join(_by_month(requests), ["_month", "_code_key"])
+               .join(_by_month(requests), "_month")
                .filter(inside))
     inverted = (rows.filter(admitted > separated)
-                .join(broadcast_if_small(requests, MAX_BROADCAST_REQUEST_MONTHS), "_code_key")
-                .filter(inside))
+                .join(broadcast_if_small(requests, MAX_BROADCAST_REQUEST_MONTHS), inside))
     keep = ["request_id", *source_columns]
     return ordered.select(*keep).unionByName(inverted.select(*keep))
 
@@ -229,14 +228,12 @@ def claim_request_rows(valid: DataFrame, codes: DataFrame, claims: DataFrame) ->
     tests = {cid: exact_match(S.CLAIM_DIAGNOSIS_SLOTS, lists[S.ICD9])
              for cid, lists in _code_lists(requests, codes, (S.ICD9,)).items()}
     source_columns = list(claims.columns)
-    rows = (claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull())
-            .select(*source_columns, F.explode(_matched_keys(tests)).alias("_code_key"))
-            .filter(F.col("_code_key").isNotNull()))
+    rows = claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull())
     served = F.col(S.SERVICE_DATE)
     inside = ((served >= F.col("start_date")) & (served <= F.col("end_date"))
-              & _age_test(age_at_service()))
+              & _age_test(age_at_service()) & _code_test(tests))
     matched = (rows.withColumn("_month", F.trunc(S.SERVICE_DATE, "MM"))
-               .join(_by_month(requests), ["_month", "_code_key"])
+               .join(_by_month(requests), "_month")
                .filter(inside))
     return matched.select("request_id", *source_columns)
 
