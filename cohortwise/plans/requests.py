@@ -21,11 +21,11 @@ requests on one table are then answered by a single pass over that table
 * Age bounds are checked on the joined rows.
 * Code lists: the lists of the cohorts that the requests name become
   literal predicates (as for a caller's own list, see
-  :func:`cohortwise.functions.codes.prefix_match`). Each row is tested
-  against every named cohort once and expanded to the cohorts it matches,
-  plus ``*`` for requests without a list; the month join then also keys on
-  that cohort. A (row, request) pair therefore meets at most once, nothing
-  needs de-duplicating, and the whole pass stays on the map side.
+  :func:`cohortwise.functions.codes.prefix_match`). Each (row, request) pair
+  from the month join is tested against the request's own list only, by a
+  CASE on the cohort id, so a row costs one list test per request covering
+  it, however many lists the batch names. A pair meets at most once, so
+  nothing needs de-duplicating and the whole pass stays on the map side.
 
 :func:`run_extract_requests` writes the batch out: the rejected requests
 with their reason (quarantine), every matching row tagged with its request
