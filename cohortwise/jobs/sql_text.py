@@ -1,4 +1,4 @@
-"""Fragments for the reference SQL kept beside each job.
+"""Fragments for the companion SQL kept beside each job.
 
 Each job states what it returns a second time as plain SQL over views named
 after the tables (``discharges``, ``claims``, ``cohort_codes``,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same tables.
+"""Every job with its companion SQL, compared with DuckDB over the same tables.
 
 Runs over the smallest scale and over the odd copy of the tables, which
 holds NULLs, repeated rows and repeated keys.
@@ -71,7 +71,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[job.__name__ for job, _ in PAIRS])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_its_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), sql, tables) >= 0
 
 
