@@ -105,11 +105,14 @@ def slot_values(rows: DataFrame, slots: Mapping[str, Sequence[str]],
             .filter(F.col("value").isNotNull()))
 
 
-def _head_lengths(table: DataFrame) -> dict[str, list[int]]:
+def _table_facts(table: DataFrame) -> tuple[int, dict[str, list[int]]]:
+    """Row count of a prefix code table and its head lengths per system, in one job."""
     found: dict[str, list[int]] = {}
-    for row in table.select("code_system", "head_length").distinct().collect():
+    rows = 0
+    for row in table.groupBy("code_system", "head_length").count().collect():
         found.setdefault(row["code_system"], []).append(int(row["head_length"]))
-    return {k: sorted(v) for k, v in found.items()}
+        rows += int(row["count"])
+    return rows, {k: sorted(v) for k, v in found.items()}
 
 
 def _lengths_for(system: Column, lengths: dict[str, list[int]]) -> Column:
@@ -134,14 +137,16 @@ def prefix_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
     names); the table is then only joined to the rows that name its group.
     """
     carry = list(dict.fromkeys([ROW_ID, *keep, *along]))
-    values = slot_values(rows, {k: v for k, v in slots.items()}, carry)
-    lengths = _head_lengths(table)
+    values = slot_values(rows, slots, carry)
+    size, lengths = _table_facts(table)
     cut = (values
            .select(*carry, "code_system", "value",
                    F.explode(_lengths_for(F.col("code_system"), lengths)).alias("head_length"))
            .filter(F.col("head_length") <= F.length("value"))
            .withColumn("head", F.col("value").substr(F.lit(1), F.col("head_length"))))
-    joined = cut.join(broadcast_if_small(table), on=["code_system", "head_length", "head", *along])
+    small = size <= BROADCAST_MAX_CODE_ROWS
+    joined = cut.join(F.broadcast(table) if small else table,
+                      on=["code_system", "head_length", "head", *along])
     matched = joined.filter(F.col("pattern").isNull() | F.like(F.col("value"), F.col("pattern")))
     out = list(dict.fromkeys([group, *keep]))
     return matched.select(ROW_ID, *out).dropDuplicates([ROW_ID, group]).select(*out)
