@@ -1,5 +1,7 @@
 """Cohort extraction from hospital stay and physician claim tables on Spark."""
 
+__version__ = "0.1.0"
+
 from cohortwise.functions.ages import AgeBand, age_at_service, parse_age_filter
 from cohortwise.functions.codes import normalize_cci, normalize_icd, prefix_match
 from cohortwise.operators.cohort_match import cohort_matches_claims, cohort_matches_discharges

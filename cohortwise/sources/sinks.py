@@ -115,8 +115,10 @@ def shared_work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs, under the shared folder.
 
-    The same job over the same inputs always gets the same folder, so a
-    rerun finds its own earlier progress.
+    The same job over the same inputs, with the same library version, always
+    gets the same folder, so a rerun finds its own earlier progress.
     """
+    from cohortwise import __version__
+
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{shared_work_dir(spark)}/cohortwise/{job}/{digest}"
+    return f"{shared_work_dir(spark)}/cohortwise-{__version__}/{job}/{digest}"
