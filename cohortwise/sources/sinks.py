@@ -35,11 +35,6 @@ def _child(spark: SparkSession, parent: str, name: str):
     return jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(parent), name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
