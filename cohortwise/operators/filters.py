@@ -24,7 +24,6 @@ from cohortwise.functions.codes import (
     prefix_match,
 )
 from cohortwise.functions.dates import parse_date
-from cohortwise.functions.logic import all_of
 from cohortwise.operators.projection import require_columns
 
 
@@ -240,7 +239,3 @@ def diagnosis_exact(df: DataFrame, codes: Sequence[str]) -> DataFrame:
         return df
     return df.filter(diagnosis_exact_predicate(codes))
 
-
-def combine(tests: Sequence[Column | None]) -> Column:
-    """AND of the given predicates, skipping ``None``."""
-    return all_of([t for t in tests if t is not None])
