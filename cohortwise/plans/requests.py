@@ -47,7 +47,6 @@ from cohortwise import schemas as S
 from cohortwise.functions.ages import age_at_service
 from cohortwise.functions.codes import MAX_LITERAL_CODES, exact_match, prefix_match
 from cohortwise.functions.logic import any_of
-from cohortwise.operators.cohort_match import broadcast_if_small
 from cohortwise.operators.filters import valid_patient_predicate
 from cohortwise.plans.code_lists import normalized_code
 from cohortwise.sources.sinks import latest_snapshot, shared_work_dir, write_extract
@@ -135,38 +134,54 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 NO_CODE_KEY = "*"
 
-
-def _requests_for(valid: DataFrame, codes: DataFrame, dataset: str,
-                  systems: Sequence[str]) -> DataFrame:
-    """Valid requests on one dataset, each with the key its rows must carry:
-    its cohort id when the cohort has codes of ``systems``, else ``*``."""
-    chosen = valid.filter(F.col("is_valid") & (F.col("dataset") == F.lit(dataset)))
-    coded = (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
-             .select(F.col("cohort_id").alias("_coded_cohort")).distinct())
-    joined = chosen.join(coded, chosen["cohort_id"] == coded["_coded_cohort"], "left")
-    key = F.when(F.col("_coded_cohort").isNotNull(), F.col("cohort_id").cast("string")).otherwise(
-        F.lit(NO_CODE_KEY))
-    return joined.select("request_id", "start_date", "end_date", "age_lower", "age_upper",
-                         "cohort_id", key.alias("_code_key"))
-
-
-def _code_lists(requests: DataFrame, codes: DataFrame,
-                systems: Sequence[str]) -> dict[int, dict[str, list[str]]]:
-    """The code lists of the cohorts the requests name, normalised, brought
-    to the driver after a bounded read (they become literal predicates)."""
-    named = requests.filter(F.col("_code_key") != F.lit(NO_CODE_KEY)).select("cohort_id").distinct()
-    chosen = (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
+# Code systems that apply to each dataset.
+SYSTEMS = {S.DISCHARGES: (S.ICD10CA, S.CCI), S.CLAIMS: (S.ICD9,)}
+
+
+def keyed_requests(valid: DataFrame, codes: DataFrame) -> DataFrame:
+    """Valid requests, each with the key its rows must carry: its cohort id
+    when the cohort has codes of a system that applies to the request's
+    dataset, else ``*`` (no code filter)."""
+    chosen = valid.filter(F.col("is_valid"))
+    system = F.col("code_system")
+    present = (codes.filter(F.col("code").isNotNull())
+               .groupBy(F.col("cohort_id").alias("_coded_cohort"))
+               .agg(F.max(system.isin(list(SYSTEMS[S.DISCHARGES]))).alias("_prefix_codes"),
+                    F.max(system.isin(list(SYSTEMS[S.CLAIMS]))).alias("_exact_codes")))
+    joined = chosen.join(present, chosen["cohort_id"] == present["_coded_cohort"], "left")
+    dataset = F.col("dataset")
+    coded = (((dataset == F.lit(S.DISCHARGES)) & F.coalesce(F.col("_prefix_codes"), F.lit(False)))
+             | ((dataset == F.lit(S.CLAIMS)) & F.coalesce(F.col("_exact_codes"), F.lit(False))))
+    key = F.when(coded, F.col("cohort_id").cast("string")).otherwise(F.lit(NO_CODE_KEY))
+    return joined.select("request_id", "dataset", "start_date", "end_date", "age_lower",
+                         "age_upper", "cohort_id", key.alias("_code_key"))
+
+
+def _code_lists(requests: DataFrame, codes: DataFrame) -> dict[str, dict[int, dict[str, list[str]]]]:
+    """Per dataset, the code lists of the cohorts its requests name,
+    normalised, brought to the driver after a bounded read (they become
+    literal predicates)."""
+    named = (requests.filter(F.col("_code_key") != F.lit(NO_CODE_KEY))
+             .select("dataset", "cohort_id").distinct())
+    applies = F.lit(False)
+    for dataset, systems in SYSTEMS.items():
+        applies = applies | ((F.col("dataset") == F.lit(dataset))
+                             & F.col("code_system").isin(list(systems)))
+    chosen = (codes.filter(F.col("code").isNotNull())
               .join(named, "cohort_id")
-              .select("cohort_id", "code_system",
+              .filter(applies)
+              .select("dataset", "cohort_id", "code_system",
                       normalized_code(F.col("code_system"), F.col("code")).alias("c"))
               .distinct())
     found = chosen.limit(MAX_CODES_PER_BATCH + 1).collect()
     if len(found) > MAX_CODES_PER_BATCH:
         raise ValueError(f"the requests name more than {MAX_CODES_PER_BATCH} codes")
-    lists: dict[int, dict[str, list[str]]] = {}
+    lists: dict[str, dict[int, dict[str, list[str]]]] = {ds: {} for ds in SYSTEMS}
     for row in found:
-        lists.setdefault(int(row["cohort_id"]), {}).setdefault(row["code_system"], []).append(row["c"])
-    return {cid: {k: sorted(v) for k, v in by_system.items()} for cid, by_system in lists.items()}
+        by_system = lists[row["dataset"]].setdefault(int(row["cohort_id"]), {})
+        by_system.setdefault(row["code_system"], []).append(row["c"])
+    return {ds: {cid: {k: sorted(v) for k, v in by_system.items()} for cid, by_system in found_ds.items()}
+            for ds, found_ds in lists.items()}
 
 
 def _code_test(tests: Mapping[int, Column]) -> Column:
@@ -178,13 +193,26 @@ def _code_test(tests: Mapping[int, Column]) -> Column:
     return F.coalesce(choice.otherwise(F.lit(False)), F.lit(False))
 
 
-def _by_month(requests: DataFrame) -> DataFrame:
+def _months(requests: DataFrame) -> DataFrame:
     """One row per request and calendar month its window covers."""
     months = F.sequence(F.trunc("start_date", "MM"), F.trunc("end_date", "MM"),
                         F.expr("INTERVAL 1 MONTH"))
-    expanded = (requests.filter(F.col("start_date") <= F.col("end_date"))
-                .select("*", F.explode(months).alias("_month")))
-    return broadcast_if_small(expanded, MAX_BROADCAST_REQUEST_MONTHS)
+    return (requests.filter(F.col("start_date") <= F.col("end_date"))
+            .select("*", F.explode(months).alias("_month")))
+
+
+def _sizes(requests: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per dataset: number of requests and of request-months, in one job."""
+    span = F.when(F.col("start_date") <= F.col("end_date"),
+                  F.months_between(F.trunc("end_date", "MM"), F.trunc("start_date", "MM")) + 1
+                  ).otherwise(F.lit(0))
+    rows = requests.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"),
+                                           F.sum(span).alias("m")).collect()
+    return {r["dataset"]: (int(r["n"]), int(r["m"] or 0)) for r in rows}
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= MAX_BROADCAST_REQUEST_MONTHS else df
 
 
 def _age_test(age: Column) -> Column:
@@ -192,60 +220,75 @@ def _age_test(age: Column) -> Column:
     return lower.isNull() | ((age >= lower) & (upper.isNull() | (age <= upper)))
 
 
-def stay_request_rows(valid: DataFrame, codes: DataFrame, stays: DataFrame) -> DataFrame:
-    """``request_id`` plus every stay column, one row per valid stay request
-    and qualifying stay (repeated source rows repeated)."""
-    requests = checkpointed(_requests_for(valid, codes, S.DISCHARGES, (S.ICD10CA, S.CCI)))
+def _stay_tests(lists: Mapping[int, Mapping[str, list[str]]]) -> dict[int, Column]:
     tests = {}
-    for cid, lists in _code_lists(requests, codes, (S.ICD10CA, S.CCI)).items():
+    for cid, by_system in lists.items():
         parts = []
-        if lists.get(S.ICD10CA):
-            parts.append(prefix_match(S.DIAGNOSIS_SLOTS, lists[S.ICD10CA]))
-        if lists.get(S.CCI):
-            parts.append(prefix_match(S.INTERVENTION_SLOTS, lists[S.CCI]))
+        if by_system.get(S.ICD10CA):
+            parts.append(prefix_match(S.DIAGNOSIS_SLOTS, by_system[S.ICD10CA]))
+        if by_system.get(S.CCI):
+            parts.append(prefix_match(S.INTERVENTION_SLOTS, by_system[S.CCI]))
         tests[cid] = any_of(parts)
+    return tests
+
+
+def stay_request_rows(requests: DataFrame, lists: Mapping[int, Mapping[str, list[str]]],
+                      stays: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """``request_id`` plus every stay column, one row per stay request and
+    qualifying stay (repeated source rows repeated). ``requests`` come from
+    :func:`keyed_requests`, ``lists`` from the named code lists."""
     source_columns = list(stays.columns)
     rows = stays.filter(valid_patient_predicate()
                         & F.col(S.ADMISSION_DATE).isNotNull()
                         & F.col(S.SEPARATION_DATE).isNotNull())
     admitted, separated = F.col(S.ADMISSION_DATE), F.col(S.SEPARATION_DATE)
     inside = ((admitted >= F.col("start_date")) & (separated <= F.col("end_date"))
-              & _age_test(F.col(S.AGE_YEAR)) & _code_test(tests))
+              & _age_test(F.col(S.AGE_YEAR)) & _code_test(_stay_tests(lists)))
+    count, months = sizes
     ordered = (rows.filter(admitted <= separated)
                .withColumn("_month", F.trunc(S.ADMISSION_DATE, "MM"))
-               .join(_by_month(requests), "_month")
+               .join(_small(_months(requests), months), "_month")
                .filter(inside))
     inverted = (rows.filter(admitted > separated)
-                .join(broadcast_if_small(requests, MAX_BROADCAST_REQUEST_MONTHS), inside))
+                .join(_small(requests, count), inside))
     keep = ["request_id", *source_columns]
     return ordered.select(*keep).unionByName(inverted.select(*keep))
 
 
-def claim_request_rows(valid: DataFrame, codes: DataFrame, claims: DataFrame) -> DataFrame:
-    """``request_id`` plus every claim column, one row per valid claim request
-    and qualifying claim (repeated source rows repeated)."""
-    requests = checkpointed(_requests_for(valid, codes, S.CLAIMS, (S.ICD9,)))
-    tests = {cid: exact_match(S.CLAIM_DIAGNOSIS_SLOTS, lists[S.ICD9])
-             for cid, lists in _code_lists(requests, codes, (S.ICD9,)).items()}
+def claim_request_rows(requests: DataFrame, lists: Mapping[int, Mapping[str, list[str]]],
+                       claims: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """``request_id`` plus every claim column, one row per claim request and
+    qualifying claim (repeated source rows repeated)."""
+    tests = {cid: exact_match(S.CLAIM_DIAGNOSIS_SLOTS, by_system[S.ICD9])
+             for cid, by_system in lists.items() if by_system.get(S.ICD9)}
     source_columns = list(claims.columns)
     rows = claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull())
     served = F.col(S.SERVICE_DATE)
     inside = ((served >= F.col("start_date")) & (served <= F.col("end_date"))
               & _age_test(age_at_service()) & _code_test(tests))
     matched = (rows.withColumn("_month", F.trunc(S.SERVICE_DATE, "MM"))
-               .join(_by_month(requests), "_month")
+               .join(_small(_months(requests), sizes[1]), "_month")
                .filter(inside))
     return matched.select("request_id", *source_columns)
 
 
 def request_rows(valid: DataFrame, codes: DataFrame,
                  sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Qualifying rows of every valid request, per dataset present in ``sources``."""
+    """Qualifying rows of every valid request, per dataset present in ``sources``.
+
+    The keyed request table is saved once; its sizes, which decide the
+    broadcasts, and the named code lists are each read in one small job.
+    """
+    requests = checkpointed(keyed_requests(valid, codes))
+    lists = _code_lists(requests, codes)
+    sizes = _sizes(requests)
+    build = {S.DISCHARGES: stay_request_rows, S.CLAIMS: claim_request_rows}
     out = {}
-    if S.DISCHARGES in sources:
-        out[S.DISCHARGES] = stay_request_rows(valid, codes, sources[S.DISCHARGES])
-    if S.CLAIMS in sources:
-        out[S.CLAIMS] = claim_request_rows(valid, codes, sources[S.CLAIMS])
+    for dataset in (S.DISCHARGES, S.CLAIMS):
+        if dataset in sources:
+            chosen = requests.filter(F.col("dataset") == F.lit(dataset))
+            out[dataset] = build[dataset](chosen, lists[dataset], sources[dataset],
+                                          sizes.get(dataset, (0, 0)))
     return out
 
 
