@@ -36,7 +36,7 @@ from cohortwise.operators.filters import (
     service_between_predicate,
     valid_patient_predicate,
 )
-from cohortwise.operators.inspect import profile_extract
+from cohortwise.operators.inspect import preview_rows, profile_extract
 from cohortwise.operators.projection import require_columns, select_columns, unique_columns
 from cohortwise.sources.sinks import write_extract
 
@@ -155,6 +155,7 @@ class RunReport:
     counts: DataFrame
     extracts: dict[str, str] = field(default_factory=dict)
     profiles: dict[str, DataFrame] = field(default_factory=dict)
+    previews: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _count_of(df: DataFrame, dataset: str) -> DataFrame:
@@ -170,9 +171,9 @@ def run_extracts(discharges: DataFrame, claims: DataFrame, out_dir: str, *,
     The two extracts are independent plans and are never joined. Each is
     written as a new snapshot under ``out_dir/discharges`` and
     ``out_dir/claims`` (a rerun replaces what readers see, never appends),
-    with rows sorted inside each file by their date column. Counts and
-    profiles are taken from the written files, so they describe exactly
-    what was stored.
+    with rows sorted inside each file by their date column. Counts, profiles
+    and previews (a few rows of each) are taken from the written files, so
+    they describe exactly what was stored.
     """
     stays = stay_extract(discharges)
     billed = claim_extract(claims)
@@ -189,4 +190,6 @@ def run_extracts(discharges: DataFrame, claims: DataFrame, out_dir: str, *,
         extracts={S.DISCHARGES: stay_path, S.CLAIMS: claim_path},
         profiles={S.DISCHARGES: profile_extract(stored_stays),
                   S.CLAIMS: profile_extract(stored_claims)},
+        previews={S.DISCHARGES: preview_rows(stored_stays),
+                  S.CLAIMS: preview_rows(stored_claims)},
     )

@@ -55,6 +55,7 @@ def test_run_extracts_reports_what_it_wrote(spark, stays, claims, scratch):
     assert spark.read.parquet(report.extracts[S.CLAIMS]).columns == list(S.CLAIM_COLUMNS)
     profile = report.profiles[S.CLAIMS].collect()
     assert [r["column_name"] for r in profile] == list(S.CLAIM_COLUMNS)
+    assert report.previews[S.DISCHARGES].count() == min(6, counts[S.DISCHARGES])
     again = run_extracts(stays, claims, os.path.join(scratch, "run"))
     assert {r["dataset"]: r["row_count"] for r in again.counts.collect()} == counts
 
