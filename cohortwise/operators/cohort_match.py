@@ -66,9 +66,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_CODE_ROWS) -
     return df
 
 
-def prefix_code_table(codes: DataFrame, systems: Sequence[str] = (S.ICD10CA, S.CCI),
-                      group: Sequence[str] = ("cohort_id",)) -> DataFrame:
-    """Prefix codes ready to join: ``group``, ``code_system``, ``head``,
+def prefix_code_table(codes: DataFrame, systems: Sequence[str] = (S.ICD10CA, S.CCI)) -> DataFrame:
+    """Prefix codes ready to join: ``cohort_id``, ``code_system``, ``head``,
     ``head_length`` and ``pattern`` (NULL for codes without wildcards).
 
     Codes are normalised for their system; NULL codes are dropped and
@@ -77,21 +76,20 @@ def prefix_code_table(codes: DataFrame, systems: Sequence[str] = (S.ICD10CA, S.C
     """
     code = normalized_code(F.col("code_system"), F.col("code"))
     chosen = codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
-    normal = chosen.select(*group, "code_system", code.alias("normal"))
+    normal = chosen.select("cohort_id", "code_system", code.alias("normal"))
     wildcard = F.col("normal").contains("_") | F.col("normal").contains("%")
     head = F.regexp_extract(F.col("normal"), r"^[^_%]*", 0)
     pattern = F.when(wildcard, F.concat(F.replace(F.col("normal"), F.lit("\\"), F.lit("\\\\")),
                                          F.lit("%")))
-    return (normal.select(*group, "code_system", head.alias("head"),
+    return (normal.select("cohort_id", "code_system", head.alias("head"),
                           F.length(head).alias("head_length"), pattern.alias("pattern"))
             .distinct())
 
 
-def exact_code_table(codes: DataFrame, systems: Sequence[str] = (S.ICD9,),
-                     group: Sequence[str] = ("cohort_id",)) -> DataFrame:
-    """Exact codes ready to join: ``group``, ``code_system`` and ``value``, unchanged."""
+def exact_code_table(codes: DataFrame, systems: Sequence[str] = (S.ICD9,)) -> DataFrame:
+    """Exact codes ready to join: ``cohort_id``, ``code_system`` and ``value``, unchanged."""
     return (codes.filter(F.col("code_system").isin(list(systems)) & F.col("code").isNotNull())
-            .select(*group, "code_system", F.col("code").alias("value"))
+            .select("cohort_id", "code_system", F.col("code").alias("value"))
             .distinct())
 
 
@@ -126,17 +124,14 @@ def _lengths_for(system: Column, lengths: dict[str, list[int]]) -> Column:
 
 
 def prefix_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
-                along: Sequence[str] = (), group: str = "cohort_id",
                 slots: Mapping[str, Sequence[str]] = PREFIX_SLOTS) -> DataFrame:
-    """Distinct ``(group, keep...)`` for every row with a slot that starts
-    with one of the group's codes.
+    """One row ``(cohort_id, keep...)`` per row and cohort where some slot
+    starts with one of the cohort's codes.
 
-    ``rows`` must carry ``_row_id``, the slot columns, ``keep`` and
-    ``along``; ``table`` comes from :func:`prefix_code_table`. ``along``
-    columns must be equal on both sides (for example, the cohort a request
-    names); the table is then only joined to the rows that name its group.
+    ``rows`` must carry ``_row_id``, the slot columns and ``keep``;
+    ``table`` comes from :func:`prefix_code_table`.
     """
-    carry = list(dict.fromkeys([ROW_ID, *keep, *along]))
+    carry = list(dict.fromkeys([ROW_ID, *keep]))
     values = slot_values(rows, slots, carry)
     size, lengths = _table_facts(table)
     cut = (values
@@ -146,21 +141,21 @@ def prefix_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
            .withColumn("head", F.col("value").substr(F.lit(1), F.col("head_length"))))
     small = size <= BROADCAST_MAX_CODE_ROWS
     joined = cut.join(F.broadcast(table) if small else table,
-                      on=["code_system", "head_length", "head", *along])
+                      on=["code_system", "head_length", "head"])
     matched = joined.filter(F.col("pattern").isNull() | F.like(F.col("value"), F.col("pattern")))
-    out = list(dict.fromkeys([group, *keep]))
-    return matched.select(ROW_ID, *out).dropDuplicates([ROW_ID, group]).select(*out)
+    out = list(dict.fromkeys(["cohort_id", *keep]))
+    return matched.select(ROW_ID, *out).dropDuplicates([ROW_ID, "cohort_id"]).select(*out)
 
 
 def exact_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
-               along: Sequence[str] = (), group: str = "cohort_id",
                slots: Mapping[str, Sequence[str]] = EXACT_SLOTS) -> DataFrame:
-    """Distinct ``(group, keep...)`` for every row with a slot equal to one of the group's codes."""
-    carry = list(dict.fromkeys([ROW_ID, *keep, *along]))
+    """One row ``(cohort_id, keep...)`` per row and cohort where some slot
+    equals one of the cohort's codes; ``table`` comes from :func:`exact_code_table`."""
+    carry = list(dict.fromkeys([ROW_ID, *keep]))
     values = slot_values(rows, slots, carry)
-    joined = values.join(broadcast_if_small(table), on=["code_system", "value", *along])
-    out = list(dict.fromkeys([group, *keep]))
-    return joined.select(ROW_ID, *out).dropDuplicates([ROW_ID, group]).select(*out)
+    joined = values.join(broadcast_if_small(table), on=["code_system", "value"])
+    out = list(dict.fromkeys(["cohort_id", *keep]))
+    return joined.select(ROW_ID, *out).dropDuplicates([ROW_ID, "cohort_id"]).select(*out)
 
 
 def cohort_matches_discharges(stays: DataFrame, codes: DataFrame,
