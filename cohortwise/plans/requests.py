@@ -336,9 +336,9 @@ def run_extract_requests(requests: DataFrame, codes: DataFrame, sources: Mapping
 
     * ``out_dir/quarantine``: rejected requests with their reason.
     * ``out_dir/staged/<dataset>``: every qualifying row with its
-      ``request_id``, from one pass per table, sorted by request inside
-      each file so a single request's rows can be read by skipping the
-      rest via Parquet statistics.
+      ``request_id``, from one pass per table, clustered and sorted by
+      request so a single request's rows are read from few files, the rest
+      skipped by Parquet statistics.
     * ``out_dir/extracts/request_id=<id>``: one extract per valid request,
       with its listed columns in order (a repeated name once).
 
@@ -360,7 +360,8 @@ def run_extract_requests(requests: DataFrame, codes: DataFrame, sources: Mapping
         target = f"{base}/staged/{ds}"
         path = latest_snapshot(spark, target)
         if path is None:
-            path = write_extract(rows, target, sort_within=["request_id"])
+            path = write_extract(rows, target, rebalance_by=["request_id"],
+                                 sort_within=["request_id"])
         staged_paths[ds] = path
     staged = {ds: spark.read.parquet(p) for ds, p in staged_paths.items()}
 

@@ -61,21 +61,27 @@ def latest_snapshot(spark: SparkSession, target: str) -> str | None:
 
 
 def write_extract(df: DataFrame, target: str, *, sort_within: Sequence[str] | None = None,
-                  partition_by: Sequence[str] | None = None, rebalance: bool = True) -> str:
+                  partition_by: Sequence[str] | None = None, rebalance: bool = True,
+                  rebalance_by: Sequence[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new snapshot folder under ``target``.
 
     An extract is a filter over a large scan, so left alone it would write
     one small file per scan split. With ``rebalance`` (the default) its rows
     are first redistributed with Spark's ``rebalance`` hint, which adaptive
     execution turns into evenly sized partitions (splitting skewed ones);
-    the shuffle carries only the extract's rows. ``sort_within`` then sorts
+    the shuffle carries only the extract's rows. ``rebalance_by`` clusters
+    rows with equal values of those columns into the same files, still
+    splitting a value that holds too many rows. ``sort_within`` then sorts
     rows inside each file so that Parquet min/max statistics let later date
     filters skip data. Column names, order and types are kept. Returns the
     snapshot folder.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     folder = f"{target.rstrip('/')}/{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-    data = df.hint("rebalance") if rebalance else df
+    if rebalance_by:
+        data = df.hint("rebalance", *rebalance_by)
+    else:
+        data = df.hint("rebalance") if rebalance else df
     data = data.sortWithinPartitions(*sort_within) if sort_within else data
     writer = data.write.mode("errorifexists")
     if partition_by:
