@@ -1,0 +1 @@
+"""Ready-made jobs over a folder of Parquet tables, each taking (spark, folder), with companion SQL."""

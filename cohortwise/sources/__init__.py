@@ -1,0 +1 @@
+"""Reading sources (Parquet, catalog tables, JDBC) and writing extracts."""

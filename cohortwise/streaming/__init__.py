@@ -1,0 +1 @@
+"""Extracts as Structured Streaming queries over arriving files."""
