@@ -100,7 +100,8 @@ def validate_extract_requests(requests: DataFrame, codes: DataFrame,
         allowed = F.when(dataset == F.lit(name), arr) if allowed is None else allowed.when(
             dataset == F.lit(name), arr)
     allowed = allowed.otherwise(F.array().cast("array<string>"))
-    unknown = F.filter(F.col("columns"), lambda c: ~F.array_contains(allowed, c))
+    unknown = F.filter(F.col("columns"),
+                       lambda c: ~F.coalesce(F.array_contains(allowed, c), F.lit(False)))
     known_dataset = dataset.isin(list(table_columns))
     problems = F.array_compact(F.array(
         F.when(~known_dataset, F.concat(F.lit("unknown dataset '"), dataset, F.lit("'"))),
@@ -112,7 +113,7 @@ def validate_extract_requests(requests: DataFrame, codes: DataFrame,
         F.when(F.size(F.col("columns")) == 0, F.lit("column list is empty")),
         F.when(known_dataset & (F.size(unknown) > 0),
                F.concat(F.lit("not a column of "), dataset, F.lit(": "),
-                        F.array_join(unknown, ", "))),
+                        F.array_join(unknown, ", ", "NULL"))),
     ))
     reason = F.when(F.size(problems) > 0, F.array_join(problems, "; "))
     return joined.select(*REQUEST_FIELDS, reason.isNull().alias("is_valid"), reason.alias("reason"))
