@@ -154,11 +154,36 @@ def reduce_prefixes(codes: Sequence[str]) -> PrefixSet:
     return PrefixSet(tuple(kept), tuple(kept_wild))
 
 
-def _slot_columns(slots: Sequence[str | Column]) -> list[Column]:
-    return [F.col(s) if isinstance(s, str) else s for s in slots]
+def _slot_columns(slots: Sequence[str]) -> list[Column]:
+    return [F.col(s) for s in slots]
 
 
-def prefix_match(slots: Sequence[str | Column], codes: Sequence[str], *,
+def _plain(codes: Sequence[str]) -> bool:
+    """Codes that read the same in a SQL string literal under any parser setting."""
+    return all("\\" not in c and "'" not in c for c in codes)
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value + "'"
+
+
+def _sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _sql_any(terms: list[str]) -> str:
+    """Balanced OR of SQL terms, so the parsed tree has depth log2(n)."""
+    if not terms:
+        return "false"
+    while len(terms) > 1:
+        paired = [f"({terms[i]} OR {terms[i + 1]})" for i in range(0, len(terms) - 1, 2)]
+        if len(terms) % 2:
+            paired.append(terms[-1])
+        terms = paired
+    return terms[0]
+
+
+def prefix_match(slots: Sequence[str], codes: Sequence[str], *,
                  max_terms: int = OR_TREE_MAX_TERMS) -> Column:
     """True when some slot starts with some code (codes already normalised).
 
@@ -168,22 +193,55 @@ def prefix_match(slots: Sequence[str | Column], codes: Sequence[str], *,
     so the plan stays small however many codes there are. NULL slots never
     match. The result is NULL rather than false when no slot matches and
     some slot is NULL, which a filter treats as false.
+
+    The predicate is handed to Spark as one SQL expression, which costs one
+    call however many terms it has; codes holding a backslash or a quote
+    are built term by term instead.
     """
     reduced = reduce_prefixes(codes)
-    columns = _slot_columns(slots)
-    if reduced.size == 0 or not columns:
+    if reduced.size == 0 or not slots:
         return F.lit(False)
-    if len(columns) * reduced.size <= max_terms:
+    by_length: dict[int, list[str]] = {}
+    for code in reduced.literals:
+        by_length.setdefault(len(code), []).append(code)
+    or_tree = len(slots) * reduced.size <= max_terms
+    if _plain(reduced.literals) and _plain(reduced.wildcards):
+        return F.expr(_prefix_sql(slots, reduced, by_length, or_tree))
+    return _prefix_columns(slots, reduced, by_length, or_tree)
+
+
+def _prefix_sql(slots: Sequence[str], reduced: PrefixSet, by_length: dict[int, list[str]],
+                or_tree: bool) -> str:
+    if or_tree:
+        terms = []
+        for slot in slots:
+            name = _sql_name(slot)
+            terms.extend(f"startswith({name}, {_sql_string(code)})" for code in reduced.literals)
+            terms.extend(f"({name} LIKE {_sql_string(like_pattern(code))})"
+                         for code in reduced.wildcards)
+        return _sql_any(terms)
+    tests = []
+    for length, group in sorted(by_length.items()):
+        if length == 0:
+            tests.append("(_slot IS NOT NULL)")
+        else:
+            listed = ", ".join(_sql_string(code) for code in group)
+            tests.append(f"(substring(_slot, 1, {length}) IN ({listed}))")
+    tests.extend(f"(_slot LIKE {_sql_string(like_pattern(code))})" for code in reduced.wildcards)
+    values = ", ".join(_sql_name(slot) for slot in slots)
+    return f"exists(array({values}), _slot -> {_sql_any(tests)})"
+
+
+def _prefix_columns(slots: Sequence[str], reduced: PrefixSet, by_length: dict[int, list[str]],
+                    or_tree: bool) -> Column:
+    columns = _slot_columns(slots)
+    if or_tree:
         terms = []
         for column in columns:
             terms.extend(column.startswith(code) for code in reduced.literals)
             terms.extend(F.like(column, F.lit(like_pattern(code))) for code in reduced.wildcards)
         return any_of(terms)
 
-    by_length: dict[int, list[str]] = {}
-    for code in reduced.literals:
-        by_length.setdefault(len(code), []).append(code)
-
     def slot_hits(value: Column) -> Column:
         tests = []
         for length, group in sorted(by_length.items()):
@@ -197,10 +255,12 @@ def prefix_match(slots: Sequence[str | Column], codes: Sequence[str], *,
     return F.exists(F.array(*columns), slot_hits)
 
 
-def exact_match(slots: Sequence[str | Column], codes: Sequence[str]) -> Column:
+def exact_match(slots: Sequence[str], codes: Sequence[str]) -> Column:
     """True when some slot equals some code exactly; NULL slots never match."""
     unique = list(dict.fromkeys(codes))
-    columns = _slot_columns(slots)
-    if not unique or not columns:
+    if not unique or not slots:
         return F.lit(False)
-    return any_of([column.isin(unique) for column in columns])
+    if _plain(unique):
+        listed = ", ".join(_sql_string(code) for code in unique)
+        return F.expr(_sql_any([f"({_sql_name(slot)} IN ({listed}))" for slot in slots]))
+    return any_of([column.isin(unique) for column in _slot_columns(slots)])

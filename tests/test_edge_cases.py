@@ -11,12 +11,16 @@ START, END = "2020-12-01", "2020-12-15"
 
 @pytest.fixture(scope="module")
 def stays(spark, small_dir):
-    return stay_frame(spark, source_schema(spark, small_dir, S.DISCHARGES)).cache()
+    frame = stay_frame(spark, source_schema(spark, small_dir, S.DISCHARGES)).cache()
+    yield frame
+    frame.unpersist()
 
 
 @pytest.fixture(scope="module")
 def claims(spark, small_dir):
-    return claim_frame(spark, source_schema(spark, small_dir, S.CLAIMS)).cache()
+    frame = claim_frame(spark, source_schema(spark, small_dir, S.CLAIMS)).cache()
+    yield frame
+    frame.unpersist()
 
 
 @pytest.mark.parametrize("case, age, icd, cci, expected", [

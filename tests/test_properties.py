@@ -70,7 +70,9 @@ def test_exact_match_agrees_with_brute_force(spark, data, code_list):
 
 @pytest.fixture(scope="module")
 def real_stays(spark, small_dir):
-    return spark.read.parquet(f"{small_dir}/discharges.parquet").cache()
+    stays = spark.read.parquet(f"{small_dir}/discharges.parquet").cache()
+    yield stays
+    stays.unpersist()
 
 
 def _ids(df, predicate):
