@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwise import schemas as S
 
@@ -44,6 +43,11 @@ def unique_columns(columns: Sequence[str] | None) -> list[str] | None:
     return list(dict.fromkeys(names))
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def select_columns(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     """Keep ``columns`` in the given order; ``None`` keeps every column.
 
@@ -54,19 +58,19 @@ def select_columns(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     if names is None:
         return df
     require_columns(df, names, "column list")
-    return df.select(*[F.col(f"`{n}`") for n in names])
+    return df.selectExpr(*[quoted(n) for n in names])
 
 
 def discharge_columns(df: DataFrame) -> DataFrame:
     """Project stays onto the 65-column preset."""
     require_columns(df, S.DISCHARGE_COLUMNS, "stay preset")
-    return df.select(*S.DISCHARGE_COLUMNS)
+    return df.selectExpr(*[quoted(n) for n in S.DISCHARGE_COLUMNS])
 
 
 def claim_columns(df: DataFrame) -> DataFrame:
     """Project claims onto the 26-column preset."""
     require_columns(df, S.CLAIM_COLUMNS, "claim preset")
-    return df.select(*S.CLAIM_COLUMNS)
+    return df.selectExpr(*[quoted(n) for n in S.CLAIM_COLUMNS])
 
 
 def pack_code_slots(df: DataFrame) -> DataFrame:
@@ -83,9 +87,8 @@ def pack_code_slots(df: DataFrame) -> DataFrame:
     if not (has_diag and has_interv):
         return df
     slots = set(S.DIAGNOSIS_SLOTS) | set(S.INTERVENTION_SLOTS)
-    others = [F.col(f"`{c}`") for c in df.columns if c not in slots]
-    return df.select(
-        *others,
-        F.array(*S.DIAGNOSIS_SLOTS).alias(S.DIAGNOSIS_LIST),
-        F.array(*S.INTERVENTION_SLOTS).alias(S.INTERVENTION_LIST),
-    )
+    others = [quoted(c) for c in df.columns if c not in slots]
+    diagnoses = ", ".join(quoted(c) for c in S.DIAGNOSIS_SLOTS)
+    interventions = ", ".join(quoted(c) for c in S.INTERVENTION_SLOTS)
+    return df.selectExpr(*others, f"array({diagnoses}) AS {S.DIAGNOSIS_LIST}",
+                         f"array({interventions}) AS {S.INTERVENTION_LIST}")
