@@ -72,6 +72,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def _array_literal(names: Sequence[str]) -> Column:
+    if all("'" not in n and "\\" not in n for n in names):
+        return F.expr("array(" + ", ".join(f"'{n}'" for n in names) + ")")
     return F.array(*[F.lit(n) for n in names])
 
 
