@@ -24,7 +24,7 @@ from cohortwise.operators import filters
 from cohortwise.operators.inspect import preview_rows, profile_extract
 from cohortwise.operators.projection import discharge_columns as project_discharge_preset
 from cohortwise.operators.projection import pack_code_slots, select_columns
-from cohortwise.plans.code_lists import collect_code_list
+from cohortwise.plans.code_lists import collect_code_lists
 from cohortwise.plans.extract import extract_discharges, shipped_stay_extract
 from cohortwise.sources.tables import read_table, scan_discharges as scan_stays, table_path
 
@@ -242,8 +242,8 @@ def _listed_code_search(spark: SparkSession, data_dir: str, cohort_name: str,
                         start: dt.date, end: dt.date) -> DataFrame:
     stays = _stays(spark, data_dir)
     codes = read_table(spark, data_dir, "cohort_codes")
-    icd = collect_code_list(codes, S.ICD10CA, cohort_name=cohort_name)
-    cci = collect_code_list(codes, S.CCI, cohort_name=cohort_name)
+    lists = collect_code_lists(codes, [S.ICD10CA, S.CCI], cohort_name=cohort_name)
+    icd, cci = lists[S.ICD10CA], lists[S.CCI]
     tests = []
     if icd:
         tests.append(prefix_match(S.DIAGNOSIS_SLOTS, icd))
