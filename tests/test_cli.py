@@ -43,3 +43,16 @@ def test_bad_age_stops_before_reading(spark, small_dir, scratch):
         main(["extract-claims", "--source", os.path.join(small_dir, "claims.parquet"),
               "--start", "2020-12-01", "--end", "2020-12-15", "--age", "18-65",
               "--out", os.path.join(scratch, "x")], spark=spark)
+
+
+def test_request_batch_from_the_command_line(spark, small_dir, scratch):
+    def table(name):
+        return os.path.join(small_dir, f"{name}.parquet")
+
+    result = main(["run-requests", "--requests", table("extract_requests"),
+                   "--codes", table("cohort_codes"), "--discharges", table("discharges"),
+                   "--claims", table("claims"), "--out", os.path.join(scratch, "batch")], spark=spark)
+    rejected = {r["request_id"] for r in spark.read.parquet(result["quarantine"]).collect()}
+    assert rejected and not rejected & {int(k) for k in result["extracts"]}
+    for path in result["extracts"].values():
+        spark.read.parquet(path).schema
