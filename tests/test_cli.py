@@ -55,4 +55,4 @@ def test_request_batch_from_the_command_line(spark, small_dir, scratch):
     rejected = {r["request_id"] for r in spark.read.parquet(result["quarantine"]).collect()}
     assert rejected and not rejected & {int(k) for k in result["extracts"]}
     for path in result["extracts"].values():
-        spark.read.parquet(path).schema
+        assert spark.read.parquet(path).columns
