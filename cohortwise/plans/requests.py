@@ -48,6 +48,7 @@ from cohortwise.functions.ages import age_at_service
 from cohortwise.functions.codes import MAX_LITERAL_CODES, exact_match, prefix_match
 from cohortwise.functions.logic import any_of
 from cohortwise.operators.filters import valid_patient_predicate
+from cohortwise.operators.projection import quoted
 from cohortwise.plans.code_lists import normalized_code
 from cohortwise.sources.sinks import latest_snapshot, shared_work_dir, write_extract
 
@@ -343,7 +344,9 @@ def run_extract_requests(requests: DataFrame, codes: DataFrame, sources: Mapping
       request so a single request's rows are read from few files, the rest
       skipped by Parquet statistics.
     * ``out_dir/extracts/request_id=<id>``: one extract per valid request,
-      with its listed columns in order (a repeated name once).
+      with its listed columns in order (a repeated name once), read from the
+      staged files that hold the request; they are already clustered, so
+      these writes need no further shuffle.
 
     Each part is a committed snapshot (see :mod:`cohortwise.sources.sinks`).
     A restart over the same ``out_dir`` reuses committed staging and skips
@@ -380,8 +383,8 @@ def run_extract_requests(requests: DataFrame, codes: DataFrame, sources: Mapping
             return rid, done
         source = staged[ds]
         names = _listed_columns(request["columns"], table_columns[ds])
-        part = source.filter(F.col("request_id") == F.lit(rid)).select(*[F.col(f"`{n}`") for n in names])
-        return rid, write_extract(part, target)
+        part = source.filter(F.col("request_id") == F.lit(rid)).selectExpr(*[quoted(n) for n in names])
+        return rid, write_extract(part, target, rebalance=False)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for rid, path in pool.map(write_one, accepted):
