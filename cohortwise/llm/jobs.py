@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import host_rules, language_id, mixing, secret_scan
+from cohortwise.llm import (
+    embedding_links,
+    host_rules,
+    language_id,
+    language_model,
+    mixing,
+    secret_scan,
+    sharding,
+    shingle_join,
+    substring_dedup,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +50,29 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     field = secret_scan.train_random_field(docs)
     return docs.select("doc_id", secret_scan.find_secrets(F.col("text"), field).alias("found")).select("doc_id", "found.*")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document."""
+    return sharding.assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 85% of all four-word sequences in common, by links."""
+    return shingle_join.join_alike(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates, counted, and its group."""
+    return embedding_links.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def classify_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document reads like those that are labelled good."""
+    labels = read_table(spark, data_dir, "labels")
+    return language_model.classify_quality(read_table(spark, data_dir, "documents"), labels.where("quality = 1 AND toxic = 0"))
