@@ -170,7 +170,7 @@ def join_alike(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
                                                           F.min_by("head", "id").alias("head")))
     members = usable.join(classes.select("d1", "d2", "class"), ["d1", "d2"]).where("id <> class").select(
         F.col("id").alias("a"), F.col("class").alias("b")).distinct()
-    posts = classes.select(F.explode("head").alias("place"), F.col("class").alias("id"), "n", F.size("head").alias("head"))
+    posts = classes.select(F.col("class").alias("id"), "n", F.size("head").alias("head"), F.posexplode("head").alias("at", "place"))
 
     # Each document with the smallest of similar size among those that share an n-gram with it.
     band = F.floor(F.log("n") / np.log(100 / percent))
@@ -187,15 +187,19 @@ def join_alike(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     mixed = placed.groupBy("place").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
                                         F.mode("component_id", True).alias("main")).where("low <> high").select("place", "main")
     placed = checkpointed(placed.join(mixed, "place").withColumn("is_main", F.col("component_id") == F.col("main")).drop("main"))
-    side = {s: placed.select("place", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "head", "component_id", "is_main")]) for s in "ab"}
+    side = {s: placed.select("place", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "at", "component_id", "is_main")]) for s in "ab"}
+    # A pair that is alike shares one of each document's first n-grams, as many as it may lack and one more.
     pairs = side["a"].where("NOT is_main_a").join(side["b"], "place").where(
-        f"component_id_a <> component_id_b AND (is_main_b OR id_a < id_b) AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    swap = F.col("id_a") < F.col("id_b")
-    pick = lambda name, first: F.when(swap == F.lit(first), F.col(f"{name}_a")).otherwise(F.col(f"{name}_b"))
-    apart = pairs.select(pick("id", True).alias("a"), pick("id", False).alias("b"), pick("n", True).alias("n_a"), pick("n", False).alias("n_b"),
-                         F.greatest(F.col("n_a") - F.col("head_a"), F.col("n_b") - F.col("head_b")).alias("rest"))
-    apart = apart.groupBy("a", "b", "n_a", "n_b", "rest").agg(F.count("*").alias("shared"))
-    apart = checkpointed(apart.where(_alike(F.col("shared") + F.col("rest"), percent)).drop("shared", "rest"))
+        "component_id_a <> component_id_b AND (is_main_b OR id_a < id_b)").where(
+        _alike(F.col("n_a") - F.col("at_a"), percent) & _alike(F.col("n_b") - F.col("at_b"), percent))
+    first, second = F.struct(F.col("id_a").alias("id"), F.col("n_a").alias("n")), F.struct(F.col("id_b").alias("id"), F.col("n_b").alias("n"))
+    apart = pairs.select(F.least(first, second).alias("one"), F.greatest(first, second).alias("two")).distinct()
+    apart = checkpointed(apart.select(F.col("one.id").alias("a"), F.col("two.id").alias("b"), F.col("one.n").alias("n_a"), F.col("two.n").alias("n_b")))
+    heads = {s: classes.select(F.col("class").alias(s), F.col("n").alias(f"n_{s}"), F.col("head").alias(f"head_{s}")) for s in "ab"}
+    shared = F.size(F.array_intersect("head_a", "head_b"))
+    rest = F.greatest(F.col("n_a") - F.size("head_a"), F.col("n_b") - F.size("head_b"))
+    apart = checkpointed(apart.join(heads["a"], ["a", "n_a"]).join(heads["b"], ["b", "n_b"])
+                         .where(_alike(shared + rest, percent)).select("a", "b", "n_a", "n_b"))
     more = _verified(apart, docs, key, text, size, percent, commonness)
 
     final = connected_components(members.unionByName(links).unionByName(more))

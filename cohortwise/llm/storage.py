@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 
@@ -10,11 +12,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     The folder is the session's ``spark.checkpoint.dir``. Where that setting
     is absent, a folder inside the warehouse directory is used, which a
-    cluster shares as well.
+    cluster shares as well. What led to ``df`` is let go at once: Spark deletes
+    the shuffle files of a finished step only when its driver collects garbage,
+    and a long job would fill the disks with them before that.
     """
     spark = df.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = context.getConf().get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return df.checkpoint()
+    kept = df.checkpoint()
+    del df
+    gc.collect()
+    context._jvm.System.gc()
+    return kept

@@ -84,7 +84,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     # Whole copies: all but those with the smallest key go.
     ids = checkpointed(named.where("id IS NOT NULL").select("id", "digest", F.xxhash64(F.lit(1), "text").alias("digest2")))
     copies = ids.groupBy("digest", "digest2").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    copied = ids.join(copies, ["digest", "digest2"]).where("id > first").select("id", "digest").distinct()
+    copied = checkpointed(ids.join(copies, ["digest", "digest2"]).where("id > first").select("id", "digest").distinct())
     common = {row["digest"]: row["first"] for row in copies.where(F.col("rows") > max(20, ids.count() * COMMON_SHARE)).collect()}
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     found = named.where("id IS NOT NULL").select("id", "digest", "text").mapInArrow(anchors, "anchor bigint, id bigint")
     found = found.repartition("anchor")
     repeated = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    suspects = checkpointed(found.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
+    suspects = checkpointed(found.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+                             .join(copied.join(ids.groupBy("id").count().where("count = 1"), "id"), "id", "left_anti"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
