@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cohortwise.llm import (
     language_id,
     language_model,
     mixing,
+    piece_encoding,
     secret_scan,
     sharding,
     shingle_join,
@@ -52,6 +55,19 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", secret_scan.find_secrets(F.col("text"), field).alias("found")).select("doc_id", "found.*")
 
 
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece codes, and whether they decode to its text.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = piece_encoding.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", "text", piece_encoding.encode_texts(F.col("text"), vocabulary).alias("codes"))
+    restored = piece_encoding.decode_texts(F.col("codes"), vocabulary).eqNullSafe(F.col("text"))
+    return coded.select("doc_id", "codes", restored.alias("restored"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"))

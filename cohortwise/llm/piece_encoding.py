@@ -1,158 +1,152 @@
-"""Encoding and decoding text with a SentencePiece vocabulary, as joins.
-
-Texts are cut into words, and each distinct word is solved once. All its
-substrings of bounded length are joined with the table of pieces; those that
-are pieces form the word's lattice, over which a higher-order function folds.
-For a unigram vocabulary the fold is Viterbi's best path. In a byte-pair
-vocabulary the scores rank merges instead, so the fold merges: it takes the
-best piece that joins two neighbouring ones, until there is none. The words'
-codes then go back to the texts: frequent words are known to every task, the
-others are joined by text.
+"""Encoding and decoding text with a SentencePiece vocabulary.
+
+Texts are cut into words, and each distinct word of a batch is solved once.
+Its substrings of bounded length that are pieces form the word's lattice. For
+a unigram vocabulary, Viterbi's best path through it gives the codes. In a
+byte-pair vocabulary the scores rank merges instead: the best piece that joins
+two neighbouring ones is taken, until there is none.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from cohortwise.llm.storage import checkpointed
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 BLANK = "▁"
 #: No piece reaches over the bounds of these: a line end, or blanks and what follows them.
 WORD = re.compile(r"\n| *[^ \n]+| +")
-#: Words whose codes every task knows; a fixed number.
-FREQUENT_WORDS = 1 << 18
+#: Solved words that a task remembers at most.
+REMEMBERED = 500_000
 #: What a character without a piece costs on a best path.
 UNKNOWN_SCORE = -100.0
 UNIGRAM, BYTE_PAIR = 1, 2
-NORMAL, BYTE = 1, 6
-
-
-def read_vocabulary(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """The model's pieces (piece, code, score, kind) and whether it is UNIGRAM or BYTE_PAIR."""
-    from sentencepiece import sentencepiece_model_pb2
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+
+
+@dataclass
+class Vocabulary:
+    """A model's pieces by text with code and score, its first byte's code, and each code's bytes."""
+
+    pieces: dict[str, tuple[int, float]]
+    first_byte: int | None
+    decoded: list[bytes]
+    is_unigram: bool
+
+    @classmethod
+    def read(cls, path: str) -> Vocabulary:
+        from sentencepiece import sentencepiece_model_pb2
+
+        model = sentencepiece_model_pb2.ModelProto()
+        with open(path, "rb") as file:
+            model.ParseFromString(file.read())
+        pieces = {p.piece: (code, p.score) for code, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED)}
+        first_byte = next((code for code, p in enumerate(model.pieces) if p.type == BYTE), None)
+        decoded = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(BLANK, " ").encode() for p in model.pieces]
+        return cls(pieces, first_byte, decoded, model.trainer_spec.model_type == UNIGRAM)
+
+    def __post_init__(self) -> None:
+        self.longest = max(map(len, self.pieces), default=1)
+
+    def codes(self, word: str) -> list[int]:
+        """The codes of a word; a character without a piece becomes its UTF-8 bytes, or code 0 if there are none."""
+        text = word.replace(" ", BLANK)
+        bounds = self._best_path(text) if self.is_unigram else self._merged(text)
+        found = []
+        for low, high in zip(bounds, bounds[1:], strict=False):
+            piece = self.pieces.get(text[low:high])
+            if piece:
+                found.append(piece[0])
+            elif self.first_byte is None:
+                found.append(0)
+            else:
+                found += [self.first_byte + byte for byte in text[low:high].encode()]
+        return found
+
+    def _best_path(self, text: str) -> list[int]:
+        best = [(0.0, 0)]
+        for high in range(1, len(text) + 1):
+            ways = [(best[low][0] + self.pieces[text[low:high]][1], low)
+                    for low in range(max(0, high - self.longest), high) if text[low:high] in self.pieces]
+            best.append(max(ways, default=(best[high - 1][0] + UNKNOWN_SCORE, high - 1)))
+        bounds = [len(text)]
+        while bounds[-1]:
+            bounds.append(best[bounds[-1]][1])
+        return bounds[::-1]
+
+    def _merged(self, text: str) -> list[int]:
+        end, before = list(range(1, len(text) + 2)), list(range(-1, len(text) + 1))
+        queue: list[tuple[float, int, int, int]] = []
+
+        def offer(low: int, middle: int) -> None:
+            if low >= 0 and middle < len(text):
+                piece = self.pieces.get(text[low:end[middle]])
+                if piece:
+                    heappush(queue, (-piece[1], low, middle, end[middle]))
+
+        for low in range(len(text) - 1):
+            offer(low, low + 1)
+        while queue:
+            _, low, middle, high = heappop(queue)
+            if end[low] == middle and end[middle] == high:
+                end[low], end[middle], before[high] = high, -1, low
+                offer(before[low], low)
+                offer(low, high)
+        bounds = [0]
+        while bounds[-1] < len(text):
+            bounds.append(end[bounds[-1]])
+        return bounds
+
+
+def encode_texts(text: Column, vocabulary: Vocabulary) -> Column:
+    """The codes of each text, which decode to it again.
+
+    They are those of the vocabulary's own encoder, for vocabularies that
+    leave texts unchanged. NULL for NULL, and none for an empty text.
+    """
 
-    model = sentencepiece_model_pb2.ModelProto()
-    with open(path, "rb") as file:
-        model.ParseFromString(file.read())
-    rows = [(piece.piece, code, piece.score, piece.type) for code, piece in enumerate(model.pieces)]
-    return spark.createDataFrame(rows, "piece string, code int, score double, kind int"), model.trainer_spec.model_type
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, list[int]] = {}
+        for texts in columns:
+            found = []
+            for body in texts.to_pylist():
+                codes: list[int] = []
+                for word in WORD.findall(" " + body) if body else ():
+                    solved = known.get(word)
+                    if solved is None:
+                        if len(known) >= REMEMBERED:
+                            known.clear()
+                        solved = known[word] = vocabulary.codes(word)
+                    codes += solved
+                found.append(None if body is None else pa.array(codes, pa.int32()))
+            yield _lists(found)
 
+    return encode(text)
 
-def _fold(model_type: int) -> str:
-    """SQL for the bounds between a word's pieces, from its length ``size`` and its ``edges``."""
-    if model_type == BYTE_PAIR:
-        place = "array_position(bounds, edge.low)"
-        joins = f"{place} > 0 AND try_element_at(bounds, cast({place} + 2 AS int)) = edge.high"
-        best = f"array_max(transform(filter(edges, edge -> {joins}), edge -> struct(edge.score, -edge.low AS low, edge.high)))"
-        merged = "if(best IS NULL, old, filter(old, at -> at <= -best.low OR at >= best.high))"
-        return f"""aggregate(sequence(1, size), sequence(0, size),
-            (bounds, step) -> aggregate(array({best}), bounds, (old, best) -> {merged}))"""
-    ways = "transform(filter(edges, edge -> edge.high = high), edge -> struct(path[edge.low].score + edge.score AS score, edge.low AS low))"
-    path = f"""aggregate(sequence(1, size), array(struct(0D AS score, 0 AS low)),
-        (path, high) -> concat(path, array(coalesce(array_max({ways}), struct(path[high - 1].score + {UNKNOWN_SCORE}D AS score, high - 1 AS low)))))"""
-    back = "if(bounds[0] = 0, bounds, concat(array(path[bounds[0]].low), bounds))"
-    return f"""aggregate(array({path}), array(size), (ends, path) -> aggregate(sequence(1, size), ends, (bounds, step) -> {back}))"""
 
+def _lists(found: list[pa.Array | None]) -> pa.Array:
+    offsets = [0]
+    for codes in found:
+        offsets.append(offsets[-1] + len(codes or ()))
+    values = pa.concat_arrays([codes for codes in found if codes is not None] or [pa.array([], pa.int32())])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array([codes is None for codes in found]))
 
-def encode_words(words: DataFrame, vocabulary: DataFrame, model_type: int) -> DataFrame:
-    """``words`` (word, and more) with ``codes``; ``word`` must be distinct, not empty.
 
-    A character without a piece is coded as its UTF-8 bytes, or as the first
-    piece of the vocabulary if that has no bytes.
-    """
-    first_byte = vocabulary.where(f"kind = {BYTE}").agg(F.min("code")).first()[0]
-    pieces = vocabulary.where(f"kind = {NORMAL} OR piece LIKE '{BLANK}%'").select("piece", "code", "score", F.length("piece").alias("length"))
-    longest = pieces.agg(F.max("length")).first()[0] or 1
-    marked = words.repartition("word").withColumn("text", F.replace("word", F.lit(" "), F.lit(BLANK))).withColumn("size", F.length("text"))
-    spans = marked.select("word", "text", "size", F.explode(F.expr("sequence(0, size - 1)")).alias("low")).withColumn(
-        "high", F.explode(F.expr(f"sequence(low + 1, least(size, low + {longest}))")))
-    # The vocabulary's file bounds the size of the table of pieces.
-    edges = spans.withColumn("piece", F.expr("substring(text, low + 1, high - low)")).join(F.broadcast(pieces), "piece")
-    lattice = edges.groupBy("word").agg(F.collect_list(F.struct("low", "high", "score", "code")).alias("edges"))
-    solved = marked.join(lattice, "word", "left").withColumn("edges", F.coalesce("edges", F.expr(
-        "cast(array() AS array<struct<low:int,high:int,score:double,code:int>>)"))).withColumn("bounds", F.expr(_fold(model_type)))
-    unknown = "array(0)" if first_byte is None else f"""transform(sequence(1, octet_length(substring(text, low + 1, 1))), k ->
-        cast(conv(substring(hex(encode(substring(text, low + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) AS int) + {first_byte})"""
-    codes = f"""flatten(transform(slice(bounds, 1, size(bounds) - 1), (low, i) ->
-        coalesce(transform(slice(filter(edges, edge -> edge.low = low AND edge.high = bounds[i + 1]), 1, 1), edge -> edge.code),
-                 array()) || if(exists(edges, edge -> edge.low = low AND edge.high = bounds[i + 1]), array(), {unknown})))"""
-    return solved.select(*words.columns, F.expr(codes).alias("codes"))
-
-
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``codes``, an array of piece numbers that decodes to the text.
-
-    The codes are those that the vocabulary's own encoder gives for
-    vocabularies that leave texts unchanged. A NULL text has NULL codes and an
-    empty one none. A column ``codes`` of ``docs`` is replaced.
-    """
-    spark = docs.sparkSession
-    vocabulary, model_type = read_vocabulary(spark, model_path)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: dict[str, int] = {}
-            for body in batch["text"].to_pylist():
-                for word in WORD.findall(" " + body):
-                    seen[word] = seen.get(word, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-    filled = docs.where(F.length(text) > 0).select(F.col(text).alias("text"))
-    words = filled.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    coded = checkpointed(encode_words(words, vocabulary, model_type))
-    frequent = {row["word"]: row["codes"] for row in coded.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests, asked = [], []
-            for digest, body in zip(batch["digest"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                rare = {word for word in WORD.findall(" " + body) if word not in frequent}
-                digests += [digest] * len(rare)
-                asked += rare
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(asked, pa.string())], ["digest", "word"])
-
-    digest = F.xxhash64(text)
-    asked = filled.withColumn("digest", F.xxhash64("text")).mapInArrow(ask, "digest bigint, word string").distinct()
-    answers = asked.join(coded.select("word", "codes"), "word").groupBy("digest").agg(
-        F.collect_list("word").alias("_words"), F.collect_list("codes").alias("_codes"))
-
-    @F.arrow_udf("array<int>")
-    def assemble(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, names, codes in columns:
-            found = []
-            for body, own_names, own_codes in zip(texts, names, codes, strict=True):
-                body = body.as_py()
-                if not body:
-                    found.append(None if body is None else [])
-                    continue
-                own = dict(zip(own_names.as_py() or [], own_codes.as_py() or [], strict=True))
-                whole: list[int] = []
-                for word in WORD.findall(" " + body):
-                    whole += frequent.get(word) or own[word]
-                found.append(whole)
-            yield pa.array(found, pa.list_(pa.int32()))
-
-    keyed = docs.select(*[c for c in docs.columns if c != "codes"], digest.alias("_digest"))
-    joined = keyed.join(answers, keyed["_digest"] == answers["digest"], "left")
-    return joined.withColumn("codes", assemble(F.col(text), F.col("_words"), F.col("_codes"))).drop("_digest", "digest", "_words", "_codes")
-
-
-def decode_texts(codes: Column, vocabulary: DataFrame) -> Column:
-    """The text of each array of piece numbers; NULL for NULL."""
-    # One row for each piece.
-    pieces = [bytes([int(row["piece"][3:5], 16)]) if row["kind"] == BYTE else row["piece"].replace(BLANK, " ").encode()
-              for row in vocabulary.orderBy("code").collect()]
+def decode_texts(codes: Column, vocabulary: Vocabulary) -> Column:
+    """The text of each array of codes; NULL for NULL."""
+    pieces = vocabulary.decoded
 
     @F.arrow_udf(StringType())
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
-            yield pa.array([None if codes is None else b"".join([pieces[code] for code in codes]).decode("utf-8", "replace")[1:]
-                            for codes in lists.to_pylist()], pa.string())
+            yield pa.array([None if own is None else b"".join(map(pieces.__getitem__, own)).decode("utf-8", "replace")[1:]
+                            for own in lists.to_pylist()], pa.string())
 
     return decode(codes)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortwise.llm.word_arrays import Words, chunks
 
@@ -27,6 +28,7 @@ ASSIGNMENT_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 MIN_VALUE = 12
+MASK = "[secret]"
 KINDS = ("assign", "access", "hex", "tagged")
 
 #: Words that often stand before a secret, alone or with these marks around them.
@@ -34,7 +36,7 @@ SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_k
 OPENING, CLOSING = ("", '"', "'"), ("", ":", "=", '"', "'", '":', "':", '"=', "'=")
 
 #: Texts that the random field learns from, about; chosen by hash.
-TRAINING_TEXTS = 10_000
+TRAINING_TEXTS = 4_000
 #: Words in a training example, examples without a secret for each text, steps of gradient ascent.
 EXAMPLE_WORDS, PLAIN_EXAMPLES, STEPS = 12, 2, 200
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -295,3 +297,20 @@ def find_secrets(text: Column, field: RandomField) -> Column:
                                                          ("base_sha256", pa.string()), ("spans", pa.string())]))
 
     return secrets(text)
+
+
+@F.arrow_udf(StringType())
+def redact(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Each text with its spans, as ``find_secrets`` lists them, replaced by ``MASK``; touching ones by one."""
+    for texts, spans in columns:
+        found = []
+        for text, listed in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+            if text and listed:
+                parts, done = [], 0
+                for _, start, end in (span.split(":") for span in listed.split(",")):
+                    if int(start) >= done:
+                        parts += [text[done:int(start)], MASK]
+                    done = max(done, int(end))
+                text = "".join([*parts, text[done:]])
+            found.append(text)
+        yield pa.array(found, pa.string())

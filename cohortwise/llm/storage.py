@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for data between steps, which all of the cluster reaches.
+
+    It is the session's ``spark.checkpoint.dir``. Where that setting is absent,
+    it is a folder inside the warehouse directory, which a cluster shares too.
+    """
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints").rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
+    """``df`` computed once and kept in the shared folder.
 
-    The folder is the session's ``spark.checkpoint.dir``. Where that setting
-    is absent, a folder inside the warehouse directory is used, which a
-    cluster shares as well. What led to ``df`` is let go at once: Spark deletes
+    What led to ``df`` is let go at once: Spark deletes
     the shuffle files of a finished step only when its driver collects garbage,
     and a long job would fill the disks with them before that.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
+    context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = context.getConf().get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     kept = df.checkpoint()
     del df
     gc.collect()
