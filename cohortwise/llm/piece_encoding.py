@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ BLANK = "▁"
 #: No piece reaches over the bounds of these: a line end, or blanks and what follows them.
 WORD = re.compile(r"\n| *[^ \n]+| +")
 #: Solved words that a task remembers at most.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: What a character without a piece costs on a best path.
 UNKNOWN_SCORE = -100.0
 UNIGRAM, BYTE_PAIR = 1, 2
@@ -113,30 +114,24 @@ def encode_texts(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, list[int]] = {}
-        for texts in columns:
-            found = []
-            for body in texts.to_pylist():
-                codes: list[int] = []
-                for word in WORD.findall(" " + body) if body else ():
-                    solved = known.get(word)
-                    if solved is None:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        solved = known[word] = vocabulary.codes(word)
-                    codes += solved
-                found.append(None if body is None else pa.array(codes, pa.int32()))
-            yield _lists(found)
+        known: dict[str, bytes] = {}
 
-    return encode(text)
+        def solve(word: str) -> bytes:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known[word] = np.array(vocabulary.codes(word), np.int32).tobytes()
+            return known[word]
 
+        for texts in columns:
+            codes = []
+            for body in texts:
+                words = WORD.findall(" " + body.as_py()) if body.is_valid and len(body.as_py()) else ()
+                codes.append(b"".join([known.get(word) or solve(word) for word in words]))
+            offsets = np.cumsum([0, *map(len, codes)]) // 4
+            values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(codes))])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=texts.is_null())
 
-def _lists(found: list[pa.Array | None]) -> pa.Array:
-    offsets = [0]
-    for codes in found:
-        offsets.append(offsets[-1] + len(codes or ()))
-    values = pa.concat_arrays([codes for codes in found if codes is not None] or [pa.array([], pa.int32())])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array([codes is None for codes in found]))
+    return encode(text)
 
 
 def decode_texts(codes: Column, vocabulary: Vocabulary) -> Column:
@@ -146,7 +141,7 @@ def decode_texts(codes: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf(StringType())
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
-            yield pa.array([None if own is None else b"".join(map(pieces.__getitem__, own)).decode("utf-8", "replace")[1:]
-                            for own in lists.to_pylist()], pa.string())
+            yield pa.array([b"".join(map(pieces.__getitem__, own.as_py())).decode("utf-8", "replace")[1:] if own.is_valid else None
+                            for own in lists], pa.string())
 
     return decode(codes)
