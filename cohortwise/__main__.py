@@ -31,7 +31,7 @@ from cohortwise.sources.tables import scan
 
 
 def _codes(text: str | None) -> list[str] | None:
-    return [c for c in text.split(",")] if text else None
+    return [c.strip() for c in text.split(",")] if text else None
 
 
 def _age(text: str | None):

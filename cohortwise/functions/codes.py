@@ -32,10 +32,6 @@ WILDCARDS = ("_", "%")
 # array scan and hashed IN-sets per code length instead of an OR tree.
 OR_TREE_MAX_TERMS = 100
 
-# Largest code list turned into a literal predicate. Longer lists belong in
-# a code table and are matched with a join (see cohortwise.operators.cohort_match).
-MAX_LITERAL_CODES = 100_000
-
 
 def normalize_icd(code: str) -> str:
     """Remove every dot from an ICD-10-CA code: ``J44.0`` becomes ``J440``."""
@@ -111,9 +107,6 @@ def check_codes(codes: Iterable[str] | str | None, *, what: str,
         if not value and not allow_empty:
             raise ValueError(f"{what} code {code!r} is empty after normalising")
         checked.append(value)
-    if len(checked) > MAX_LITERAL_CODES:
-        raise ValueError(
-            f"{len(checked)} {what} codes exceed {MAX_LITERAL_CODES}; match them from a code table")
     return checked or None
 
 
@@ -135,19 +128,15 @@ def reduce_prefixes(codes: Sequence[str]) -> PrefixSet:
     ``J44`` covers ``J440`` and ``J4_0``; the empty code covers everything.
     The result matches exactly the same values as the input list.
     """
-    unique = list(dict.fromkeys(codes))
-    literals = sorted({c for c in unique if not has_wildcard(c)}, key=lambda c: (len(c), c))
-    wildcards = [c for c in unique if has_wildcard(c)]
-    kept: list[str] = []
-    for code in literals:
-        if not any(code.startswith(p) for p in kept):
-            kept.append(code)
-    kept_wild: list[str] = []
-    for code in wildcards:
-        head = literal_head(code)
-        if any(head.startswith(p) for p in kept):
-            continue
-        kept_wild.append(code)
+    unique = dict.fromkeys(codes)
+    literals = {c for c in unique if not has_wildcard(c)}
+
+    def covered(text: str, shortest: int) -> bool:
+        """Whether some listed code, ``shortest`` characters shorter at least, begins ``text``."""
+        return any(text[:length] in literals for length in range(len(text) - shortest + 1))
+
+    kept = sorted((c for c in literals if not covered(c, 1)), key=lambda c: (len(c), c))
+    kept_wild = [c for c in unique if has_wildcard(c) and not covered(literal_head(c), 0)]
     if kept_wild:
         regexes = [_like_regex(w) for w in kept_wild]
         kept = [c for c in kept if not any(r.match(c) for r in regexes)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise import schemas as S
 from cohortwise.jobs.sql_text import VALID_KEY
 from cohortwise.plans import requests as batch
-from cohortwise.sources.sinks import job_dir, latest_snapshot, write_extract
+from cohortwise.sources.sinks import files_fingerprint, job_dir, latest_snapshot, write_extract
 from cohortwise.sources.tables import read_table
 
 
@@ -28,7 +28,8 @@ def validate_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, codes, sources = _inputs(spark, data_dir)
     table_columns = {ds: df.columns for ds, df in sources.items()}
     validation = batch.validate_extract_requests(requests, codes, table_columns)
-    target = f"{job_dir(spark, 'validate_extract_requests', data_dir)}/quarantine"
+    files = files_fingerprint(requests, codes, *sources.values())
+    target = f"{job_dir(spark, 'validate_extract_requests', data_dir, files)}/quarantine"
     if latest_snapshot(spark, target) is None:
         write_extract(validation.filter("NOT is_valid"), target)
     return validation.select("request_id", "is_valid", "reason")
@@ -38,11 +39,13 @@ def run_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request answered: one row per request and qualifying record.
 
     Writes the quarantine, the staged rows and one extract per request under
-    the shared work folder; a rerun resumes from what is already committed.
+    the shared work folder. A rerun resumes from what is already committed,
+    unless a file of the requests, code lists or records has changed.
     """
     requests, codes, sources = _inputs(spark, data_dir)
+    files = files_fingerprint(requests, codes, *sources.values())
     run = batch.run_extract_requests(requests, codes, sources,
-                                     job_dir(spark, "run_extract_requests", data_dir))
+                                     job_dir(spark, "run_extract_requests", data_dir, files))
     return run.matches
 
 

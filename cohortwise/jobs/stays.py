@@ -13,6 +13,7 @@ over views named after the tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -239,20 +240,15 @@ FOUR_STAY_COLUMNS = ("patient_master_key", "dad_id", "admission_date", "separati
 
 
 def _listed_code_search(spark: SparkSession, data_dir: str, cohort_name: str,
-                        start: dt.date, end: dt.date) -> DataFrame:
+                        systems: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
+    """Valid stays of the window that match a code of the named list; none if it has no codes."""
     stays = _stays(spark, data_dir)
     codes = read_table(spark, data_dir, "cohort_codes")
-    lists = collect_code_lists(codes, [S.ICD10CA, S.CCI], cohort_name=cohort_name)
-    icd, cci = lists[S.ICD10CA], lists[S.CCI]
-    tests = []
-    if icd:
-        tests.append(prefix_match(S.DIAGNOSIS_SLOTS, icd))
-    if cci:
-        tests.append(prefix_match(S.INTERVENTION_SLOTS, cci))
-    predicate = [filters.episode_within_predicate(start, end), filters.valid_patient_predicate()]
-    if tests:
-        predicate.append(any_of(tests))
-    return stays.filter(all_of(predicate)).select(*FOUR_STAY_COLUMNS)
+    lists = collect_code_lists(codes, systems, cohort_name=cohort_name)
+    slots = {S.ICD10CA: S.DIAGNOSIS_SLOTS, S.CCI: S.INTERVENTION_SLOTS}
+    listed = any_of([prefix_match(slots[system], lists[system]) for system in systems])
+    window = filters.episode_within_predicate(start, end)
+    return stays.filter(all_of([window, filters.valid_patient_predicate(), listed])).select(*FOUR_STAY_COLUMNS)
 
 
 LONG_LIST_NAME = "chronic_conditions_long_list"
@@ -260,7 +256,7 @@ LONG_LIST_NAME = "chronic_conditions_long_list"
 
 def long_code_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays of the whole span whose diagnoses match a 500-plus prefix list."""
-    return _listed_code_search(spark, data_dir, LONG_LIST_NAME,
+    return _listed_code_search(spark, data_dir, LONG_LIST_NAME, [S.ICD10CA],
                                dt.date(2019, 4, 1), dt.date(2022, 3, 31))
 
 
@@ -286,7 +282,7 @@ WILDCARD_LIST_NAME = "wildcard_codes"
 
 def wildcard_prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays of 2020-2021 matching a cohort's prefixes that contain '_' or '%'."""
-    return _listed_code_search(spark, data_dir, WILDCARD_LIST_NAME,
+    return _listed_code_search(spark, data_dir, WILDCARD_LIST_NAME, [S.ICD10CA, S.CCI],
                                dt.date(2020, 1, 1), dt.date(2021, 12, 31))
 
 

@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from cohortwise import schemas as S
 from cohortwise.functions.ages import age_at_service
-from cohortwise.functions.codes import MAX_LITERAL_CODES, exact_match, prefix_match
+from cohortwise.functions.codes import exact_match, prefix_match
 from cohortwise.functions.logic import any_of
 from cohortwise.operators.filters import valid_patient_predicate
 from cohortwise.operators.projection import quoted
@@ -62,10 +62,6 @@ REQUEST_FIELDS = ("request_id", "dataset", "start_date", "end_date",
 # Requests expanded to months are broadcast up to this many rows.
 MAX_BROADCAST_REQUEST_MONTHS = 5_000_000
 
-# Most codes the requests of one batch may name together; they become
-# literal predicates, like a caller's own code list.
-MAX_CODES_PER_BATCH = MAX_LITERAL_CODES
-
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; a resubmitted request is an identical copy."""
@@ -163,8 +159,7 @@ def keyed_requests(valid: DataFrame, codes: DataFrame) -> DataFrame:
 
 def _code_lists(requests: DataFrame, codes: DataFrame) -> dict[str, dict[int, dict[str, list[str]]]]:
     """Per dataset, the code lists of the cohorts its requests name,
-    normalised, brought to the driver after a bounded read (they become
-    literal predicates)."""
+    normalised, brought to the driver (they become literal predicates)."""
     named = (requests.filter(F.col("_code_key") != F.lit(NO_CODE_KEY))
              .select("dataset", "cohort_id").distinct())
     applies = F.lit(False)
@@ -177,9 +172,7 @@ def _code_lists(requests: DataFrame, codes: DataFrame) -> dict[str, dict[int, di
               .select("dataset", "cohort_id", "code_system",
                       normalized_code(F.col("code_system"), F.col("code")).alias("c"))
               .distinct())
-    found = chosen.limit(MAX_CODES_PER_BATCH + 1).collect()
-    if len(found) > MAX_CODES_PER_BATCH:
-        raise ValueError(f"the requests name more than {MAX_CODES_PER_BATCH} codes")
+    found = chosen.collect()
     lists: dict[str, dict[int, dict[str, list[str]]]] = {ds: {} for ds in SYSTEMS}
     for row in found:
         by_system = lists[row["dataset"]].setdefault(int(row["cohort_id"]), {})

@@ -119,6 +119,21 @@ def shared_work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def files_fingerprint(*tables: DataFrame) -> str:
+    """A digest of the tables' files: names, sizes and times of change.
+
+    Work kept under it is found again only while no file was added, removed
+    or rewritten.
+    """
+    found = []
+    for table in tables:
+        for path in sorted(table.inputFiles()):
+            fs, hadoop_path = _filesystem(table.sparkSession, path)
+            status = fs.getFileStatus(hadoop_path)
+            found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode("utf-8")).hexdigest()
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs, under the shared folder.
 
