@@ -141,7 +141,7 @@ def decode_texts(codes: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf(StringType())
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
-            yield pa.array([b"".join(map(pieces.__getitem__, own.as_py())).decode("utf-8", "replace")[1:] if own.is_valid else None
+            yield pa.array([b"".join(map(pieces.__getitem__, own.values.to_numpy().tolist())).decode("utf-8", "replace")[1:] if own.is_valid else None
                             for own in lists], pa.string())
 
     return decode(codes)
