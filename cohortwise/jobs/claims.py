@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import schemas as S
 from cohortwise.functions.ages import age_at_service as service_age
+from cohortwise.functions.codes import exact_match
+from cohortwise.functions.logic import all_of
 from cohortwise.jobs.sql_text import (
     VALID_KEY,
     claim_age,
     claim_window,
     claims_where,
     exact_any,
+    prefix_any,
+    stay_window,
 )
 from cohortwise.operators import filters
 from cohortwise.operators.inspect import preview_rows, profile_extract
 from cohortwise.operators.projection import claim_columns as project_claim_preset
 from cohortwise.operators.projection import select_columns
-from cohortwise.plans.extract import extract_claims, shipped_claim_extract
-from cohortwise.sources.tables import scan_claims as scan_billing, table_path
+from cohortwise.plans.code_lists import collect_code_lists
+from cohortwise.plans.extract import extract_claims, extract_discharges, shipped_claim_extract
+from cohortwise.sources.tables import read_table, scan_claims as scan_billing, table_path
 
 YEAR_2021 = (dt.date(2021, 1, 1), dt.date(2021, 12, 31))
 ALL_COLUMNS = "*"
@@ -181,6 +186,36 @@ CARDIAC_CLAIMS_SQL = claims_where(claim_window("2021-01-01", "2021-12-31"), VALI
                                   exact_any(S.CLAIM_DIAGNOSIS_SLOTS, ["410", "428"]))
 
 
+ENTRY_ERRORS_LIST = "billing_entry_errors"
+
+
+def extract_claims_entry_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims of 2021 that hold a code of the entry-error list exactly as it was typed; none without codes."""
+    codes = collect_code_lists(read_table(spark, data_dir, "cohort_codes"), [S.ICD9], cohort_name=ENTRY_ERRORS_LIST)
+    tests = [filters.service_between_predicate(*YEAR_2021), filters.valid_patient_predicate(),
+             exact_match(S.CLAIM_DIAGNOSIS_SLOTS, codes[S.ICD9])]
+    return project_claim_preset(_claims(spark, data_dir).filter(all_of(tests)))
+
+
+ENTRY_ERROR_CLAIMS_SQL = claims_where(
+    claim_window("2021-01-01", "2021-12-31"), VALID_KEY,
+    "EXISTS (SELECT 1 FROM cohort_codes c WHERE c.cohort_name = 'billing_entry_errors'\n"
+    "       AND c.code_system = 'ICD9' AND c.code IN (diag_cd, diag_cd_2, diag_cd_3))")
+
+
+def extract_claims_of_stay_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims of 2021 for patients with a COPD or asthma stay (J44, J45) in 2021."""
+    stays = extract_discharges(read_table(spark, data_dir, S.DISCHARGES), *YEAR_2021, columns=[S.PATIENT_KEY],
+                               icd_codes=["J44", "J45"])
+    return _claims_2021(spark, data_dir).join(stays.distinct(), S.PATIENT_KEY, "left_semi")
+
+
+STAY_COHORT_CLAIMS_SQL = claims_where(
+    claim_window("2021-01-01", "2021-12-31"),
+    "patient_master_key IN (SELECT patient_master_key FROM discharges WHERE "
+    + " AND ".join([stay_window("2021-01-01", "2021-12-31"), VALID_KEY, prefix_any(S.DIAGNOSIS_SLOTS, ["J44", "J45"])]) + ")")
+
+
 # Inspection --------------------------------------------------------------------
 
 def preview_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise import schemas as S
 from cohortwise.jobs.claims import SHIPPED_CLAIM_EXTRACT_SQL
 from cohortwise.jobs.sql_text import VALID_KEY, claim_age, claim_window, stay_window
-from cohortwise.jobs.stays import SHIPPED_STAY_EXTRACT_SQL
+from cohortwise.jobs.stays import ICD_OR_CCI_STAYS_SQL, SHIPPED_STAY_EXTRACT_SQL, YEAR_2021
 from cohortwise.operators.projection import pack_code_slots
 from cohortwise.plans.extract import (
     SHIPPED_AGE,
@@ -80,6 +80,21 @@ def stream_discharge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DISCHARGE_EXTRACT_SQL = SHIPPED_STAY_EXTRACT_SQL
 
 
+def stream_coded_stay_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays of 2021 with diagnosis J44 or J45 or intervention 1WZ19, run as a
+    stream over the stay files; returns the output after every file present
+    has been processed."""
+    source = table_path(data_dir, S.DISCHARGES)
+    base = job_dir(spark, "stream_coded_stay_extract", data_dir)
+    query = start_stay_stream(spark, source, f"{base}/out", f"{base}/checkpoint", *YEAR_2021,
+                              icd_codes=["J44", "J45"], cci_codes=["1WZ19"])
+    query.awaitTermination()
+    return pack_code_slots(spark.read.parquet(f"{base}/out"))
+
+
+STREAM_CODED_STAY_EXTRACT_SQL = ICD_OR_CCI_STAYS_SQL
+
+
 def stream_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped claim extract run as a stream over the claim files; returns
     the output after every file present has been processed."""

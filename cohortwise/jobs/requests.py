@@ -35,6 +35,12 @@ def validate_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.select("request_id", "is_valid", "reason")
 
 
+def _run(spark: SparkSession, data_dir: str) -> batch.RequestRun:
+    requests, codes, sources = _inputs(spark, data_dir)
+    files = files_fingerprint(requests, codes, *sources.values())
+    return batch.run_extract_requests(requests, codes, sources, job_dir(spark, "run_extract_requests", data_dir, files))
+
+
 def run_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request answered: one row per request and qualifying record.
 
@@ -42,11 +48,18 @@ def run_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared work folder. A rerun resumes from what is already committed,
     unless a file of the requests, code lists or records has changed.
     """
-    requests, codes, sources = _inputs(spark, data_dir)
-    files = files_fingerprint(requests, codes, *sources.values())
-    run = batch.run_extract_requests(requests, codes, sources,
-                                     job_dir(spark, "run_extract_requests", data_dir, files))
-    return run.matches
+    return _run(spark, data_dir).matches
+
+
+def request_extract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request, the columns of its extract in order, read from the extract as written.
+
+    Runs the batch first, or takes the extracts of an earlier run over the same files.
+    """
+    run = _run(spark, data_dir)
+    written = [(request, spark.read.parquet(path).columns) for request, path in run.extracts.items()]
+    names = spark.createDataFrame(written, "request_id bigint, column_names array<string>")
+    return run.validation.filter("is_valid").select("request_id", "dataset").join(names, "request_id")
 
 
 def extract_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +138,15 @@ SELECT v.request_id, v.is_valid,
     AS row_count
 FROM v
 """
+
+REQUEST_EXTRACT_COLUMNS_SQL = f"""
+WITH v AS ({VALIDATED_REQUESTS_SQL}),
+every_column AS (SELECT table_name, list(column_name ORDER BY ordinal_position) AS names
+                 FROM information_schema.columns GROUP BY table_name),
+listed AS (SELECT request_id, unnest(columns) AS name, generate_subscripts(columns, 1) AS place FROM v),
+first_places AS (SELECT request_id, name, min(place) AS place FROM listed GROUP BY request_id, name),
+own AS (SELECT request_id, list(name ORDER BY place) AS names FROM first_places GROUP BY request_id)
+SELECT v.request_id, v.dataset, coalesce(own.names, every_column.names) AS column_names
+FROM v JOIN every_column ON every_column.table_name = v.dataset LEFT JOIN own USING (request_id)
+WHERE v.is_valid
+"""

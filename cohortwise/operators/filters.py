@@ -24,6 +24,7 @@ from cohortwise.functions.codes import (
     prefix_match,
 )
 from cohortwise.functions.dates import parse_date
+from cohortwise.functions.logic import any_of
 from cohortwise.operators.projection import require_columns
 
 
@@ -96,25 +97,30 @@ def service_age_predicate(age: object, service: str = S.SERVICE_DATE,
 
 
 def implied_birth_year_bounds(age: object, start: str | dt.date, end: str | dt.date,
-                              birth_year: str = S.BIRTH_YEAR) -> Column:
-    """Constant birth-year bounds implied by a service window and an age band.
+                              service: str = S.SERVICE_DATE, birth_year: str = S.BIRTH_YEAR) -> Column:
+    """The age test of a service window, with constant bounds for each year.
 
     ``service_age_predicate`` compares two columns, which no source can
-    evaluate. Given that service dates lie in ``[start, end]``, a row can only
-    pass when ``birth_year <= end.year - lower`` and
-    ``birth_year >= start.year - upper``. These bounds select a superset of
-    the exact test and can be pushed to the scan.
+    evaluate. Within one service year it only asks for a birth year between
+    ``year - upper`` and ``year - lower``. So one pair of bounds for each
+    calendar year of the window says the same of all rows served in it, and
+    can be pushed to the scan.
     """
     band = parse_age_filter(age)
     if band is None:
         return F.lit(True)
     first = parse_date(start, "start_date")
     last = parse_date(end, "end_date")
-    born = F.col(birth_year)
-    test = born <= _bound(last.year - band.lower)
-    if not band.open_ended:
-        test = test & (born >= _bound(first.year - band.upper))
-    return test
+    born, served = F.col(birth_year), F.col(service)
+
+    def born_for(year: int) -> Column:
+        test = born <= _bound(year - band.lower)
+        return test if band.open_ended else test & (born >= _bound(year - band.upper))
+
+    if first.year >= last.year:
+        return born_for(first.year)
+    return any_of([(served >= F.lit(dt.date(year, 1, 1))) & (served < F.lit(dt.date(year + 1, 1, 1))) & born_for(year)
+                   for year in range(first.year, last.year + 1)])
 
 
 def diagnosis_prefix_predicate(codes: Sequence[str],

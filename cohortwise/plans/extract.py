@@ -101,8 +101,8 @@ def extract_claims(df: DataFrame, start_date: str | dt.date, end_date: str | dt.
     * ``columns``: output columns in order, ``None`` for all
 
     The age test compares two columns and cannot be pushed to the scan, so
-    the constant birth-year bounds it implies within the window are added
-    as well; they select a superset and change no result.
+    the constant birth-year bounds of each service year in the window are
+    added as well; they change no result.
     """
     first = parse_date(start_date, "start_date")
     last = parse_date(end_date, "end_date")

@@ -16,8 +16,10 @@ bounds, since the window filter keeps only rows inside it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scan_database(spark: SparkSession, url: str, table: str, *,
@@ -52,6 +54,35 @@ def scan_database(spark: SparkSession, url: str, table: str, *,
     return reader.load()
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def prefix_query(table: str, slots: Sequence[str], codes: Sequence[str]) -> str:
+    """``table`` reduced to rows where some slot starts with some code, as a subquery for :func:`scan_database`.
+
+    The database evaluates the codes, with their wildcards, as one list of
+    patterns, so the statement has one term for each code and one for each
+    slot. Codes come normalised. Without codes no row is left.
+    """
+    if not codes:
+        return f"(SELECT r.* FROM {table} r WHERE 1 = 0) listed"
+    patterns = [code.replace("\\", "\\\\") + "%" for code in dict.fromkeys(codes)]
+    width = max(map(len, patterns))
+    listed = ", ".join(f"(CAST({_sql_string(p)} AS VARCHAR({width})))" for p in patterns)
+    tests = " OR ".join(f'r."{slot}" LIKE c.pattern ESCAPE \'\\\'' for slot in slots)
+    return f"(SELECT r.* FROM {table} r WHERE EXISTS (SELECT 1 FROM (VALUES {listed}) c (pattern) WHERE {tests})) listed"
+
+
+def same_as_typed(df: DataFrame, slots: Sequence[str], codes: Sequence[str]) -> DataFrame:
+    """Rows where some slot is one of ``codes`` to the last blank.
+
+    Many databases take ``'493 '`` and ``'493'`` for equal. Spark leaves a pushed
+    test to the database, so this one is written in a form that stays in Spark.
+    """
+    return df.filter(F.arrays_overlap(F.array(*slots), F.array(*[F.lit(code) for code in codes])))
+
+
 def window_partitions(start: dt.date, end: dt.date, per_days: int = 7,
                       max_partitions: int = 512) -> int:
     """Number of JDBC read partitions for a date window: one per ``per_days`` days."""

@@ -8,7 +8,8 @@ import pytest
 from cohortwise import schemas as S
 from cohortwise.__main__ import _codes
 from cohortwise.functions.codes import reduce_prefixes
-from cohortwise.jobs import requests, stays
+from cohortwise.jobs import claims, cohorts, requests, stays
+from cohortwise.sources.database import prefix_query
 from fixtures import claim_frame, source_schema, stay_frame
 
 CODES = "code_row_id long, cohort_id long, cohort_name string, code_system string, code string, entered_at timestamp"
@@ -68,3 +69,32 @@ def test_changed_requests_are_answered_anew(spark, folder):
 
 def test_command_line_codes_are_trimmed():
     assert _codes("J44, J45") == ["J44", "J45"]
+
+
+def test_each_code_counts_the_records_it_finds(spark, folder):
+    write_codes(spark, folder, ("a", "ICD10CA", "J44.1"), ("a", "CCI", "1.WZ-19"), ("b", "ICD9", "493"), ("b", "ICD9", "493.0"),
+                ("b", "ICD9", None), ("b", "other", "J44"))
+    found = cohorts.code_list_hits(spark, folder).orderBy("code_row_id").collect()
+    assert [(r["search_code"], r["record_count"]) for r in found] == [
+        ("J441", 1), ("1WZ19", 2), ("493", 7), ("493.0", 0), (None, None), (None, None)]
+
+
+def test_registry_joins_stays_and_claims_of_a_patient(spark, folder):
+    write_codes(spark, folder, ("a", "ICD10CA", "J441"), ("a", "ICD9", "493"))
+    found = {r["patient_master_key"]: tuple(r)[2:] for r in cohorts.cohort_patient_registry(spark, folder).collect()}
+    assert found[12] == (1, 1, dt.date(2020, 12, 2), dt.date(2020, 12, 5))
+    assert found[17] == (0, 1, None, None)
+    assert sorted(found) == [1, 10, 12, 15, 16, 17, 18]
+
+
+def test_claims_matching_codes_as_typed(spark, folder):
+    write_codes(spark, folder, (claims.ENTRY_ERRORS_LIST, "ICD9", " 493"), (claims.ENTRY_ERRORS_LIST, "ICD9", "49_"))
+    assert claims.extract_claims_entry_errors(spark, folder).count() == 0
+    write_codes(spark, folder, (claims.ENTRY_ERRORS_LIST, "ICD9", "493"), mode="append")
+    assert [r["msp_id"] for r in claims.extract_claims_entry_errors(spark, folder).collect()] == [13]
+
+
+def test_database_query_holds_each_code_and_slot_once():
+    query = prefix_query("stays", ["a", "b"], ["J44", "J4_0", "O'1", "J44"])
+    assert query.count("J44%") == 1 and "'O''1%'" in query and query.count(" LIKE ") == 2
+    assert "1 = 0" in prefix_query("stays", ["a"], [])

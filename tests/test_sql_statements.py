@@ -59,6 +59,12 @@ PAIRS = [
     (outputs.stream_claim_extract, outputs.STREAM_CLAIM_EXTRACT_SQL),
     (requests.run_extract_requests, requests.RUN_EXTRACT_REQUESTS_SQL),
     (requests.extract_request_counts, requests.EXTRACT_REQUEST_COUNTS_SQL),
+    (requests.request_extract_columns, requests.REQUEST_EXTRACT_COLUMNS_SQL),
+    (claims.extract_claims_entry_errors, claims.ENTRY_ERROR_CLAIMS_SQL),
+    (claims.extract_claims_of_stay_cohort, claims.STAY_COHORT_CLAIMS_SQL),
+    (cohorts.cohort_patient_registry, cohorts.COHORT_PATIENT_REGISTRY_SQL),
+    (cohorts.code_list_hits, cohorts.CODE_LIST_HITS_SQL),
+    (outputs.stream_coded_stay_extract, outputs.STREAM_CODED_STAY_EXTRACT_SQL),
 ]
 
 
