@@ -12,20 +12,19 @@ requests on one table are then answered by a single pass over that table
 
 * The window test is a range condition. Each request is expanded to the
   calendar months its window covers, and rows join it on their month
-  (service month for claims, admission month for stays): an equi-join
-  against a small broadcast table, so the large table is not shuffled and
-  a busy month costs nothing extra. Stays whose admission follows their
-  separation can pass a window without being admitted inside it; those
-  few rows are tested against every request with a broadcast
-  nested-loop join on the window condition.
+  (service month for claims, admission month for stays). A stay admitted
+  after its separation can pass a window without being admitted inside it,
+  so it has a row for each month from one date to the other, and meets each
+  request in one of them only.
 * Age bounds are checked on the joined rows.
-* Code lists: the lists of the cohorts that the requests name become
-  literal predicates (as for a caller's own list, see
-  :func:`cohortwise.functions.codes.prefix_match`). Each (row, request) pair
-  from the month join is tested against the request's own list only, by a
-  CASE on the cohort id, so a row costs one list test per request covering
-  it, however many lists the batch names. A pair meets at most once, so
-  nothing needs de-duplicating and the whole pass stays on the map side.
+* Code lists: which cohorts a row belongs to follows from its codes alone.
+  Each distinct set of codes is matched once with all lists that the
+  requests name, by joining the code table (see
+  :mod:`cohortwise.operators.cohort_match`). Rows then look up their cohorts
+  by a digest of their codes. The plan is the same for one list or thousands.
+
+The requests and the matched sets of codes are broadcast if their size in
+bytes, which is measured first, is small. Otherwise both joins shuffle.
 
 :func:`run_extract_requests` writes the batch out: the rejected requests
 with their reason (quarantine), every matching row tagged with its request
@@ -45,11 +44,17 @@ from pyspark.sql import functions as F
 
 from cohortwise import schemas as S
 from cohortwise.functions.ages import age_at_service
-from cohortwise.functions.codes import exact_match, prefix_match
-from cohortwise.functions.logic import any_of
+from cohortwise.operators.cohort_match import (
+    EXACT_SLOTS,
+    PREFIX_SLOTS,
+    ROW_ID,
+    exact_code_table,
+    exact_hits,
+    prefix_code_table,
+    prefix_hits,
+)
 from cohortwise.operators.filters import valid_patient_predicate
 from cohortwise.operators.projection import quoted
-from cohortwise.plans.code_lists import normalized_code
 from cohortwise.sources.sinks import latest_snapshot, shared_work_dir, write_extract
 
 log = logging.getLogger(__name__)
@@ -59,8 +64,10 @@ RECORD_IDS = {S.DISCHARGES: S.STAY_ID, S.CLAIMS: S.CLAIM_ID}
 REQUEST_FIELDS = ("request_id", "dataset", "start_date", "end_date",
                   "age_lower", "age_upper", "cohort_id", "columns")
 
-# Requests expanded to months are broadcast up to this many rows.
-MAX_BROADCAST_REQUEST_MONTHS = 5_000_000
+# The most bytes that a broadcast side of a join may hold.
+MAX_BROADCAST_BYTES = 64 << 20
+# Bytes of a request's row (numbers and dates only), and of a digest's row and each cohort in it.
+REQUEST_BYTES, DIGEST_BYTES, COHORT_BYTES = 96, 96, 8
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -132,84 +139,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return saved
 
 
-NO_CODE_KEY = "*"
-
-# Code systems that apply to each dataset.
-SYSTEMS = {S.DISCHARGES: (S.ICD10CA, S.CCI), S.CLAIMS: (S.ICD9,)}
+# Code systems that apply to each dataset, and the columns that hold their codes.
+SLOTS = {S.DISCHARGES: PREFIX_SLOTS, S.CLAIMS: EXACT_SLOTS}
 
 
 def keyed_requests(valid: DataFrame, codes: DataFrame) -> DataFrame:
-    """Valid requests, each with the key its rows must carry: its cohort id
-    when the cohort has codes of a system that applies to the request's
-    dataset, else ``*`` (no code filter)."""
+    """Valid requests, each with the cohort its rows must belong to: its own
+    when that has codes of a system that applies to the request's dataset,
+    else NULL (no code filter)."""
     chosen = valid.filter(F.col("is_valid"))
-    system = F.col("code_system")
-    present = (codes.filter(F.col("code").isNotNull())
-               .groupBy(F.col("cohort_id").alias("_coded_cohort"))
-               .agg(F.max(system.isin(list(SYSTEMS[S.DISCHARGES]))).alias("_prefix_codes"),
-                    F.max(system.isin(list(SYSTEMS[S.CLAIMS]))).alias("_exact_codes")))
-    joined = chosen.join(present, chosen["cohort_id"] == present["_coded_cohort"], "left")
-    dataset = F.col("dataset")
-    coded = (((dataset == F.lit(S.DISCHARGES)) & F.coalesce(F.col("_prefix_codes"), F.lit(False)))
-             | ((dataset == F.lit(S.CLAIMS)) & F.coalesce(F.col("_exact_codes"), F.lit(False))))
-    key = F.when(coded, F.col("cohort_id").cast("string")).otherwise(F.lit(NO_CODE_KEY))
-    return joined.select("request_id", "dataset", "start_date", "end_date", "age_lower",
-                         "age_upper", "cohort_id", key.alias("_code_key"))
-
-
-def _code_lists(requests: DataFrame, codes: DataFrame) -> dict[str, dict[int, dict[str, list[str]]]]:
-    """Per dataset, the code lists of the cohorts its requests name,
-    normalised, brought to the driver (they become literal predicates)."""
-    named = (requests.filter(F.col("_code_key") != F.lit(NO_CODE_KEY))
-             .select("dataset", "cohort_id").distinct())
     applies = F.lit(False)
-    for dataset, systems in SYSTEMS.items():
-        applies = applies | ((F.col("dataset") == F.lit(dataset))
-                             & F.col("code_system").isin(list(systems)))
-    chosen = (codes.filter(F.col("code").isNotNull())
-              .join(named, "cohort_id")
-              .filter(applies)
-              .select("dataset", "cohort_id", "code_system",
-                      normalized_code(F.col("code_system"), F.col("code")).alias("c"))
-              .distinct())
-    found = chosen.collect()
-    lists: dict[str, dict[int, dict[str, list[str]]]] = {ds: {} for ds in SYSTEMS}
-    for row in found:
-        by_system = lists[row["dataset"]].setdefault(int(row["cohort_id"]), {})
-        by_system.setdefault(row["code_system"], []).append(row["c"])
-    return {ds: {cid: {k: sorted(v) for k, v in by_system.items()} for cid, by_system in found_ds.items()}
-            for ds, found_ds in lists.items()}
-
-
-def _code_test(tests: Mapping[int, Column]) -> Column:
-    """For a (row, request) pair: the test of the request's own cohort, or
-    true when the request has no code list. Only one branch is evaluated."""
-    choice = F.when(F.col("_code_key") == F.lit(NO_CODE_KEY), F.lit(True))
-    for cid, test in sorted(tests.items()):
-        choice = choice.when(F.col("cohort_id") == F.lit(cid), test)
-    return F.coalesce(choice.otherwise(F.lit(False)), F.lit(False))
+    for dataset, slots in SLOTS.items():
+        applies = applies | ((F.col("dataset") == F.lit(dataset)) & F.col("code_system").isin(list(slots)))
+    coded = (chosen.select("dataset", "cohort_id").distinct()
+             .join(codes.filter(F.col("code").isNotNull()).select("cohort_id", "code_system").distinct(), "cohort_id")
+             .filter(applies).select("dataset", "cohort_id", F.col("cohort_id").alias("coded_cohort")).distinct())
+    return (chosen.join(coded, ["dataset", "cohort_id"], "left")
+            .select("request_id", "dataset", "start_date", "end_date", "age_lower", "age_upper", "coded_cohort"))
 
 
 def _months(requests: DataFrame) -> DataFrame:
-    """One row per request and calendar month its window covers."""
-    months = F.sequence(F.trunc("start_date", "MM"), F.trunc("end_date", "MM"),
-                        F.expr("INTERVAL 1 MONTH"))
-    return (requests.filter(F.col("start_date") <= F.col("end_date"))
-            .select("*", F.explode(months).alias("_month")))
-
-
-def _sizes(requests: DataFrame) -> dict[str, tuple[int, int]]:
-    """Per dataset: number of requests and of request-months, in one job."""
-    span = F.when(F.col("start_date") <= F.col("end_date"),
-                  F.months_between(F.trunc("end_date", "MM"), F.trunc("start_date", "MM")) + 1
-                  ).otherwise(F.lit(0))
-    rows = requests.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"),
-                                           F.sum(span).alias("m")).collect()
-    return {r["dataset"]: (int(r["n"]), int(r["m"] or 0)) for r in rows}
+    """One row per request and calendar month its window covers; the start's month if it ends before it starts."""
+    first, last = F.trunc("start_date", "MM"), F.trunc("end_date", "MM")
+    months = F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 MONTH"))
+    return requests.withColumnRenamed("dataset", "_dataset").withColumn("_month", F.explode(months))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= MAX_BROADCAST_REQUEST_MONTHS else df
+def _broadcast_below(df: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
 
 
 def _age_test(age: Column) -> Column:
@@ -217,75 +174,78 @@ def _age_test(age: Column) -> Column:
     return lower.isNull() | ((age >= lower) & (upper.isNull() | (age <= upper)))
 
 
-def _stay_tests(lists: Mapping[int, Mapping[str, list[str]]]) -> dict[int, Column]:
-    tests = {}
-    for cid, by_system in lists.items():
-        parts = []
-        if by_system.get(S.ICD10CA):
-            parts.append(prefix_match(S.DIAGNOSIS_SLOTS, by_system[S.ICD10CA]))
-        if by_system.get(S.CCI):
-            parts.append(prefix_match(S.INTERVENTION_SLOTS, by_system[S.CCI]))
-        tests[cid] = any_of(parts)
-    return tests
-
-
-def stay_request_rows(requests: DataFrame, lists: Mapping[int, Mapping[str, list[str]]],
-                      stays: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """``request_id`` plus every stay column, one row per stay request and
-    qualifying stay (repeated source rows repeated). ``requests`` come from
-    :func:`keyed_requests`, ``lists`` from the named code lists."""
-    source_columns = list(stays.columns)
-    rows = stays.filter(valid_patient_predicate()
-                        & F.col(S.ADMISSION_DATE).isNotNull()
-                        & F.col(S.SEPARATION_DATE).isNotNull())
+def _codes_digest(slots: Mapping[str, Sequence[str]]) -> Column:
+    """A digest of a row's codes by system; NULL slots don't count."""
+    return F.md5(F.concat_ws("\x1e", *[F.concat_ws("\x1f", *names) for names in slots.values()]))
+
+
+def with_cohorts(rows: DataFrame, dataset: str, cohorts: DataFrame, codes: DataFrame) -> DataFrame:
+    """``rows`` with ``_cohorts``: those of ``cohorts`` (``cohort_id``) that the row's codes belong to, or NULL."""
+    slots = SLOTS[dataset]
+    named = codes.join(cohorts, "cohort_id", "left_semi")
+    names = [name for group in slots.values() for name in group]
+    distinct = (rows.select(_codes_digest(slots).alias(ROW_ID), *names).dropDuplicates([ROW_ID])
+                .withColumn("_codes", F.col(ROW_ID)))
+    if dataset == S.DISCHARGES:
+        hits = prefix_hits(distinct, prefix_code_table(named), keep=["_codes"])
+    else:
+        hits = exact_hits(distinct, exact_code_table(named), keep=["_codes"])
+    found = checkpointed(hits.groupBy("_codes").agg(F.collect_set("cohort_id").alias("_cohorts")))
+    size = found.agg(F.sum(DIGEST_BYTES + COHORT_BYTES * F.size("_cohorts"))).first()[0] or 0
+    return rows.withColumn("_codes", _codes_digest(slots)).join(_broadcast_below(found, size), "_codes", "left")
+
+
+def stay_rows(stays: DataFrame) -> DataFrame:
+    """Stays of valid patients that have both dates."""
+    return stays.filter(valid_patient_predicate() & F.col(S.ADMISSION_DATE).isNotNull() & F.col(S.SEPARATION_DATE).isNotNull())
+
+
+def claim_rows(claims: DataFrame) -> DataFrame:
+    """Claims of valid patients that have a service date."""
+    return claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull())
+
+
+def _stays_in_windows(rows: DataFrame, months: DataFrame) -> DataFrame:
     admitted, separated = F.col(S.ADMISSION_DATE), F.col(S.SEPARATION_DATE)
-    inside = ((admitted >= F.col("start_date")) & (separated <= F.col("end_date"))
-              & _age_test(F.col(S.AGE_YEAR)) & _code_test(_stay_tests(lists)))
-    count, months = sizes
-    ordered = (rows.filter(admitted <= separated)
-               .withColumn("_month", F.trunc(S.ADMISSION_DATE, "MM"))
-               .join(_small(_months(requests), months), "_month")
-               .filter(inside))
-    inverted = (rows.filter(admitted > separated)
-                .join(_small(requests, count), inside))
-    keep = ["request_id", *source_columns]
-    return ordered.select(*keep).unionByName(inverted.select(*keep))
-
-
-def claim_request_rows(requests: DataFrame, lists: Mapping[int, Mapping[str, list[str]]],
-                       claims: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """``request_id`` plus every claim column, one row per claim request and
-    qualifying claim (repeated source rows repeated)."""
-    tests = {cid: exact_match(S.CLAIM_DIAGNOSIS_SLOTS, by_system[S.ICD9])
-             for cid, by_system in lists.items() if by_system.get(S.ICD9)}
-    source_columns = list(claims.columns)
-    rows = claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull())
+    first = F.trunc(F.least(admitted, separated), "MM")
+    last = F.trunc(admitted, "MM")
+    # A stay in order has its admission's month only.
+    spread = rows.withColumn("_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    meets_once = (admitted <= separated) | (F.col("_month") == F.greatest(F.trunc("start_date", "MM"), F.trunc(separated, "MM")))
+    return spread.join(months, "_month").filter(
+        meets_once & (admitted >= F.col("start_date")) & (separated <= F.col("end_date")) & _age_test(F.col(S.AGE_YEAR)))
+
+
+def _claims_in_windows(rows: DataFrame, months: DataFrame) -> DataFrame:
     served = F.col(S.SERVICE_DATE)
-    inside = ((served >= F.col("start_date")) & (served <= F.col("end_date"))
-              & _age_test(age_at_service()) & _code_test(tests))
-    matched = (rows.withColumn("_month", F.trunc(S.SERVICE_DATE, "MM"))
-               .join(_small(_months(requests), sizes[1]), "_month")
-               .filter(inside))
-    return matched.select("request_id", *source_columns)
+    return rows.withColumn("_month", F.trunc(served, "MM")).join(months, "_month").filter(
+        (served >= F.col("start_date")) & (served <= F.col("end_date")) & _age_test(age_at_service()))
 
 
 def request_rows(valid: DataFrame, codes: DataFrame,
                  sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Qualifying rows of every valid request, per dataset present in ``sources``.
-
-    The keyed request table is saved once; its sizes, which decide the
-    broadcasts, and the named code lists are each read in one small job.
-    """
-    requests = checkpointed(keyed_requests(valid, codes))
-    lists = _code_lists(requests, codes)
-    sizes = _sizes(requests)
-    build = {S.DISCHARGES: stay_request_rows, S.CLAIMS: claim_request_rows}
+    """Qualifying rows of every valid request, per dataset present in ``sources``:
+    ``request_id`` plus every source column, one row per request and
+    qualifying row (repeated source rows repeated)."""
+    requests = checkpointed(_months(keyed_requests(valid, codes)))
+    facts = {row["_dataset"]: row for row in requests.groupBy("_dataset").agg(
+        F.count("*").alias("rows"), F.count("coded_cohort").alias("coded")).collect()}
+    steps = {S.DISCHARGES: (stay_rows, _stays_in_windows), S.CLAIMS: (claim_rows, _claims_in_windows)}
     out = {}
-    for dataset in (S.DISCHARGES, S.CLAIMS):
-        if dataset in sources:
-            chosen = requests.filter(F.col("dataset") == F.lit(dataset))
-            out[dataset] = build[dataset](chosen, lists[dataset], sources[dataset],
-                                          sizes.get(dataset, (0, 0)))
+    for dataset, (usable, in_windows) in steps.items():
+        if dataset not in sources:
+            continue
+        source = sources[dataset]
+        mine = requests.filter(F.col("_dataset") == F.lit(dataset)).drop("_dataset")
+        rows = usable(source)
+        asked = facts.get(dataset)
+        code_test = F.lit(True)
+        if asked and asked["coded"]:
+            cohorts = mine.select(F.col("coded_cohort").alias("cohort_id")).distinct()
+            rows = with_cohorts(rows, dataset, cohorts, codes)
+            code_test = F.col("coded_cohort").isNull() | F.coalesce(F.array_contains("_cohorts", F.col("coded_cohort")), F.lit(False))
+        months = _broadcast_below(mine, REQUEST_BYTES * asked["rows"] if asked else 0)
+        out[dataset] = in_windows(rows, months).filter(code_test).select("request_id", *source.columns)
     return out
 
 
