@@ -10,6 +10,7 @@ two neighbouring ones is taken, until there is none.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
@@ -27,6 +28,8 @@ WORD = re.compile(r"\n| *[^ \n]+| +")
 REMEMBERED = 250_000
 #: What a character without a piece costs on a best path.
 UNKNOWN_SCORE = -100.0
+#: Longer words are merged with a queue, whose time doesn't grow with the square of the length.
+LONG_WORD = 100
 UNIGRAM, BYTE_PAIR = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
@@ -54,22 +57,46 @@ class Vocabulary:
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.pieces), default=1)
+        self.scores = {piece: score for piece, (_, score) in self.pieces.items()}
 
     def codes(self, word: str) -> list[int]:
         """The codes of a word; a character without a piece becomes its UTF-8 bytes, or code 0 if there are none."""
         text = word.replace(" ", BLANK)
-        bounds = self._best_path(text) if self.is_unigram else self._merged(text)
+        if self.is_unigram or len(text) > LONG_WORD:
+            bounds = self._best_path(text) if self.is_unigram else self._merged(text)
+            parts = [text[low:high] for low, high in zip(bounds, bounds[1:], strict=False)]
+        else:
+            parts = self._merged_parts(text)
         found = []
-        for low, high in zip(bounds, bounds[1:], strict=False):
-            piece = self.pieces.get(text[low:high])
+        for part in parts:
+            piece = self.pieces.get(part)
             if piece:
                 found.append(piece[0])
             elif self.first_byte is None:
                 found.append(0)
             else:
-                found += [self.first_byte + byte for byte in text[low:high].encode()]
+                found += [self.first_byte + byte for byte in part.encode()]
         return found
 
+    def _merged_parts(self, text: str) -> list[str]:
+        """The word's pieces after all merges: the best first, of equal ones the leftmost."""
+        score_of, never = self.scores.get, -np.inf
+        parts = list(text)
+        scores = [score_of(one + two, never) for one, two in zip(parts, parts[1:], strict=False)]
+        while scores:
+            best = max(scores)
+            if best == never:
+                break
+            at = scores.index(best)
+            joined = parts[at] + parts.pop(at + 1)
+            parts[at] = joined
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + joined, never)
+            if at < len(scores):
+                scores[at] = score_of(joined + parts[at + 1], never)
+        return parts
+
     def _best_path(self, text: str) -> list[int]:
         best = [(0.0, 0)]
         for high in range(1, len(text) + 1):
@@ -119,7 +146,7 @@ def encode_texts(text: Column, vocabulary: Vocabulary) -> Column:
         def solve(word: str) -> bytes:
             if len(known) >= REMEMBERED:
                 known.clear()
-            known[word] = np.array(vocabulary.codes(word), np.int32).tobytes()
+            known[word] = array("i", vocabulary.codes(word)).tobytes()
             return known[word]
 
         for texts in columns:

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -144,6 +144,16 @@ def test_unigram_best_path():
     assert vocabulary.codes("ac") == [1, 0]
 
 
+def test_long_and_short_words_are_merged_alike(monkeypatch):
+    texts = [chr(code) for code in (*range(97, 100), 0x2581)] + ["ab", "bc", "ca", "aa", "abc", "aab", "▁a", "▁ab", "caab"]
+    # Equal scores, so that the leftmost of several merges is taken.
+    vocabulary = piece_encoding.Vocabulary({text: (code, -float(code // 2)) for code, text in enumerate(texts)}, None, [b""] * len(texts), False)
+    words = ["".join(letters) for size in range(7) for letters in product("abc", repeat=size)] + [" abcab", "xaby", "aaaa"]
+    short = [vocabulary.codes(word) for word in words]
+    monkeypatch.setattr(piece_encoding, "LONG_WORD", -1)
+    assert [vocabulary.codes(word) for word in words] == short
+
+
 def test_chances_sum_to_one(docs):
     model = language_model.smooth(language_model.count_grams(docs.where("text IS NOT NULL")))
     sums = np.exp(model.astype(float)).reshape(-1, language_model.SYMBOLS).sum(axis=1)
