@@ -18,8 +18,8 @@ requests on one table are then answered by a single pass over that table
   request in one of them only.
 * Age bounds are checked on the joined rows.
 * Code lists: which cohorts a row belongs to follows from its codes alone.
-  Each distinct set of codes is matched once with all lists that the
-  requests name, by joining the code table (see
+  The rows' codes are matched with all lists that the requests name, by
+  joining the code table, and each distinct set of codes is kept once (see
   :mod:`cohortwise.operators.cohort_match`). Rows then look up their cohorts
   by a digest of their codes. The plan is the same for one list or thousands.
 
@@ -184,12 +184,12 @@ def with_cohorts(rows: DataFrame, dataset: str, cohorts: DataFrame, codes: DataF
     slots = SLOTS[dataset]
     named = codes.join(cohorts, "cohort_id", "left_semi")
     names = [name for group in slots.values() for name in group]
-    distinct = (rows.select(_codes_digest(slots).alias(ROW_ID), *names).dropDuplicates([ROW_ID])
-                .withColumn("_codes", F.col(ROW_ID)))
+    # Rows with the same codes count as one row.
+    coded = rows.select(_codes_digest(slots).alias(ROW_ID), *names).withColumn("_codes", F.col(ROW_ID))
     if dataset == S.DISCHARGES:
-        hits = prefix_hits(distinct, prefix_code_table(named), keep=["_codes"])
+        hits = prefix_hits(coded, prefix_code_table(named), keep=["_codes"])
     else:
-        hits = exact_hits(distinct, exact_code_table(named), keep=["_codes"])
+        hits = exact_hits(coded, exact_code_table(named), keep=["_codes"])
     found = checkpointed(hits.groupBy("_codes").agg(F.collect_set("cohort_id").alias("_cohorts")))
     size = found.agg(F.sum(DIGEST_BYTES + COHORT_BYTES * F.size("_cohorts"))).first()[0] or 0
     return rows.withColumn("_codes", _codes_digest(slots)).join(_broadcast_below(found, size), "_codes", "left")
