@@ -7,8 +7,8 @@ An extraction-request table has one row per submitted request:
 output column list, NULL for all). A resubmitted request repeats its row.
 
 Requests are checked first (:func:`validate_extract_requests`). All valid
-requests on one table are then answered by a single pass over that table
-(:func:`request_rows`), not one pass per request:
+requests on one table are then answered together
+(:func:`request_rows`), not with a pass for each:
 
 * The window test is a range condition. Each request is expanded to the
   calendar months its window covers, and rows join it on their month
@@ -293,7 +293,7 @@ def run_extract_requests(requests: DataFrame, codes: DataFrame, sources: Mapping
 
     * ``out_dir/quarantine``: rejected requests with their reason.
     * ``out_dir/staged/<dataset>``: every qualifying row with its
-      ``request_id``, from one pass per table, clustered and sorted by
+      ``request_id``, from one pass that answers all, clustered and sorted by
       request so a single request's rows are read from few files, the rest
       skipped by Parquet statistics.
     * ``out_dir/extracts/request_id=<id>``: one extract per valid request,
