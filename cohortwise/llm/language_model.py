@@ -1,123 +1,136 @@
 """A quality classifier: perplexity under a model of trusted text.
 
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing
-over characters, which are sorted into a fixed set of symbols. So whatever the
-corpus, the counts of an order have a known greatest size. A document is kept
-if its perplexity is usual for trusted text of its language.
+over characters as they are, so it serves every script. It is a table that
+grows with the trusted text and never leaves the cluster. Documents are dealt
+into blocks. A block asks the table once for each n-gram that it holds, however
+often it occurs, so a common n-gram has no more rows than there are blocks. A
+document is kept if its perplexity is usual for trusted text of its language.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from cohortwise.llm.storage import checkpointed
 
-#: Blank, a-z, other small letters, capitals, digits, punctuation, any other mark.
-SYMBOLS = 32
-ORDER = 4
-PUNCTUATION = ".,;:!?'\"()-"
+#: An n-gram is a number: four UTF-16 units of 16 bits, the first one highest.
+ORDER, UNIT_BITS = 4, 16
 #: The share of a language's trusted documents that the threshold lets pass, and the room above it.
 QUANTILE, ROOM = 0.99, 1.1
-TEXT_AT_ONCE = 1 << 20
-
-
-@lru_cache(maxsize=1)
-def _symbol_of() -> np.ndarray:
-    table = np.full(0x110000, 31, np.int32)
-    for code in range(0x110000):
-        char = chr(code)
-        if char.isspace():
-            table[code] = 0
-        elif char.isalpha():
-            table[code] = 28 if char.isupper() else 27
-        elif char.isdigit():
-            table[code] = 29
-    table[[ord(c) for c in string.ascii_lowercase]] = np.arange(1, 27)
-    table[[ord(c) for c in PUNCTUATION]] = 30
-    return table
+GRAMS_AT_ONCE = 1 << 21
+#: Bytes of text in a block, about.
+BLOCK_BYTES = 1 << 23
 
 
 def _grams(text: str) -> Iterator[np.ndarray]:
     """The text's n-grams as numbers, with blanks before the first; a long text comes in pieces."""
-    for begin in range(0, len(text), TEXT_AT_ONCE):
-        piece = text[max(begin - ORDER + 1, 0):begin + TEXT_AT_ONCE]
-        symbols = _symbol_of()[np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32)]
-        if not begin:
-            symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), symbols])
-        yield sum(symbols[k:len(symbols) - ORDER + 1 + k] << (5 * (ORDER - 1 - k)) for k in range(ORDER))
+    units = np.frombuffer((" " * (ORDER - 1) + text).encode("utf-16-le", "replace"), np.uint16)
+    for begin in range(0, len(units) - ORDER + 1, GRAMS_AT_ONCE):
+        piece = units[begin:begin + GRAMS_AT_ONCE + ORDER - 1].astype(np.int64)
+        yield sum(piece[k:len(piece) - ORDER + 1 + k] << (UNIT_BITS * (ORDER - 1 - k)) for k in range(ORDER))
+
+
+def _history(gram: str) -> Column:
+    return F.shiftrightunsigned(gram, UNIT_BITS)
+
+
+def _last(gram: str, units: int) -> Column:
+    return F.col(gram).bitwiseAND(F.lit((1 << UNIT_BITS * units) - 1))
 
 
 def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``gram`` and ``n``: how often each n-gram of the highest order occurs in ``docs``."""
 
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        seen, count = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count, pa.int64())], ["gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
+        held, size = [], 0
         for batch in batches:
             for body in batch["text"]:
                 for grams in _grams(body.as_py() or ""):
-                    np.add.at(total, grams, 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+                    held.append(grams)
+                    size += len(grams)
+                    if size >= GRAMS_AT_ONCE:
+                        yield tally(held)
+                        held, size = [], 0
+        if held:
+            yield tally(held)
 
     return docs.select(F.col(text).alias("text")).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def smooth(grams: DataFrame) -> np.ndarray:
-    """The logarithm of each n-gram's chance, given all its symbols but the last.
+def smooth(grams: DataFrame, asked: DataFrame) -> DataFrame:
+    """``gram`` and ``chance``: the chance of each n-gram in ``asked``, given all its units but the last.
 
     An order's counts are joined with the totals of their histories and with
     the chances of the order below. Below the highest order, an n-gram counts
-    once for each symbol seen before it. Without any text, every symbol is as
+    once for each unit seen before it. Without any text, every unit is as
     likely.
     """
-    spark = grams.sparkSession
-    counts = {ORDER: checkpointed(grams)}
+    counts, cells = {ORDER: grams}, {ORDER: asked.select("gram").distinct()}
     for order in range(ORDER - 1, 0, -1):
-        counts[order] = counts[order + 1].groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count("*").alias("n"))
-    chances = spark.range(1).select(F.lit(0).cast("long").alias("gram"), F.lit(1 / SYMBOLS).alias("chance"))
+        counts[order] = counts[order + 1].groupBy(_last("gram", order).alias("gram")).agg(F.count("*").alias("n"))
+        cells[order] = cells[order + 1].select(_last("gram", order).alias("gram")).distinct()
+    chances = grams.sparkSession.range(1).select(F.lit(0).cast("long").alias("gram"), F.lit(2.0**-UNIT_BITS).alias("chance"))
+    sizes = reduce(DataFrame.unionByName, [counts[order].select(F.lit(order).alias("order"), "n") for order in counts])
+    of_counts = {(r["order"], r["n"]): r["count"] for r in sizes.where("n <= 4").groupBy("order", "n").count().collect()}
     for order in range(1, ORDER + 1):
-        of_count = counts[order].agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-        n1, n2, n3, n4 = (max(of_count[f"n{k}"], 1) for k in (1, 2, 3, 4))
+        n1, n2, n3, n4 = (of_counts.get((order, k), 1) for k in (1, 2, 3, 4))
         share = n1 / (n1 + 2 * n2)
         off = [min(max(k - (k + 1) * share * above / here, 0.1), k - 0.1) for k, here, above in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
         discount = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
         seen = counts[order].withColumn("off", discount)
-        history = seen.groupBy(F.floor(F.col("gram") / SYMBOLS).alias("history")).agg(
+        history = seen.groupBy(_history("gram").alias("history")).agg(
             F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("left"))
         below = chances.withColumnsRenamed({"gram": "suffix", "chance": "lower"})
-        cells = spark.range(SYMBOLS**order).select(
-            F.col("id").alias("gram"), F.floor(F.col("id") / SYMBOLS).alias("history"), (F.col("id") % SYMBOLS ** (order - 1)).alias("suffix"))
-        joined = cells.join(below, "suffix").join(history, "history", "left").join(seen, "gram", "left")
+        wanted = cells[order].select("gram", _history("gram").alias("history"), _last("gram", order - 1).alias("suffix"))
+        joined = wanted.join(below, "suffix").join(history, "history", "left").join(seen, "gram", "left")
         own = F.coalesce((F.col("n") - F.col("off")) / F.col("total"), F.lit(0.0))
         chances = joined.select("gram", (own + F.coalesce("left", F.lit(1.0)) * F.col("lower")).alias("chance"))
-    table = np.zeros(SYMBOLS**ORDER, np.float32)
-    found = chances.toArrow()
-    table[found["gram"].to_numpy()] = np.log(found["chance"].to_numpy())
-    return table
+    return chances
 
 
-def perplexity(text: Column, model: np.ndarray) -> Column:
-    """Perplexity of each text for each character; NULL if it has none."""
+def perplexity(docs: DataFrame, grams: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the perplexity of each text for each character instead of the text; NULL if it has none.
 
-    @F.arrow_udf(DoubleType())
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            found = []
-            for body in texts:
-                body = body.as_py() or ""
-                total = sum(float(model[grams].sum(dtype=np.float64)) for grams in _grams(body))
-                found.append(float(np.exp(-total / len(body))) if body else None)
-            yield pa.array(found, pa.float64())
-
-    return score(text)
+    ``grams`` are the counted n-grams of trusted text.
+    """
+    others = [name for name in docs.columns if name != text]
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES) or 1
+    dealt = docs.select(F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).alias("_block"), *others, F.col(text).alias("_text"))
+
+    def ask(block: pa.Table) -> pa.Table:
+        held = [np.unique(grams) for body in block["_text"] for grams in _grams(body.as_py() or "")]
+        distinct = np.unique(np.concatenate([np.empty(0, np.int64), *held]))
+        return pa.table({"_block": pa.array(np.full(len(distinct), block["_block"][0].as_py())), "gram": distinct})
+
+    asked = checkpointed(dealt.select("_block", "_text").groupBy("_block").applyInArrow(ask, "_block bigint, gram bigint"))
+    answers = asked.join(smooth(grams, asked), "gram").select("_block", "gram", F.log("chance").alias("chance"))
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known, chances = answers["gram"].to_numpy(), answers["chance"].to_numpy()
+        order = np.argsort(known)
+        known, chances = known[order], chances[order]
+        found = []
+        for body in block["_text"]:
+            body = body.as_py() or ""
+            total = sum(float(chances[np.searchsorted(known, grams)].sum()) for grams in _grams(body))
+            found.append(float(np.exp(-total / len(body))) if body else None)
+        return block.select(others).append_column("perplexity", pa.array(found, pa.float64()))
+
+    kind = StructType([docs.schema[name] for name in others]).add("perplexity", DoubleType())
+    return dealt.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, kind)
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -128,8 +141,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     document without text isn't kept. Without trusted documents, all others are.
     """
     good = trusted.select(key).where(F.col(key).isNotNull()).distinct()
-    model = smooth(count_grams(docs.select(key, text).join(good, key, "left_semi"), text))
-    scored = checkpointed(docs.select(key, language, perplexity(F.col(text), model).alias("perplexity")))
+    grams = checkpointed(count_grams(docs.select(key, text).join(good, key, "left_semi"), text))
+    scored = checkpointed(perplexity(docs.select(key, language, text), grams, text))
     known = scored.join(good, key, "left_semi")
     usual = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000)) * ROOM
     # One row for each language, and a single one.

@@ -154,10 +154,28 @@ def test_long_and_short_words_are_merged_alike(monkeypatch):
     assert [vocabulary.codes(word) for word in words] == short
 
 
-def test_chances_sum_to_one(docs):
-    model = language_model.smooth(language_model.count_grams(docs.where("text IS NOT NULL")))
-    sums = np.exp(model.astype(float)).reshape(-1, language_model.SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-4)
+def test_chances_sum_to_one(spark, docs):
+    grams = language_model.count_grams(docs.where("text IS NOT NULL"))
+    # Histories that the text has, and one that it hasn't.
+    histories = [int.from_bytes(part.encode("utf-16-be")) for part in ("   ", "tre", "für", "a b", "жжж")]
+    asked = spark.range(1 << 16).select(F.explode(F.array(*[F.lit(h << 16) + F.col("id") for h in histories])).alias("gram"))
+    sums = language_model.smooth(grams, asked).groupBy(F.shiftrightunsigned("gram", 16)).agg(F.sum("chance").alias("sum"), F.count("*").alias("n")).collect()
+    assert [r["n"] for r in sums] == [1 << 16] * len(histories)
+    assert np.allclose([r["sum"] for r in sums], 1, atol=1e-4)
+
+
+@pytest.mark.parametrize("words", ["река камень облако дерево свет тропа", "ποταμός πέτρα σύννεφο δέντρο φως", "河流 石头 云彩 树木 光明 小路"])
+def test_perplexity_tells_texts_apart_in_every_script(spark, monkeypatch, words):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    random = np.random.default_rng(3)
+    texts = [" ".join(random.choice(words.split(), 30)) for _ in range(40)]
+    # Made up for the test: the same letters in random order within the same word lengths.
+    letters = iter(random.permutation([c for c in texts[0] if c != " "]))
+    texts += ["".join(c if c == " " else next(letters) for c in texts[0]), "", None]
+    docs = spark.createDataFrame([(i, text, "xx") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in language_model.classify_quality(docs, docs.where("doc_id < 30").select("doc_id")).collect()}
+    assert [found[i]["kept"] for i in range(30, 43)] == [True] * 10 + [False] * 3
+    assert found[40]["perplexity"] > 2 * found[0]["perplexity"] and found[41]["perplexity"] is None
 
 
 def test_stages_take_odd_and_empty_tables(spark, docs):
