@@ -5,7 +5,9 @@ texts may repeat each other are looked at: in every window the word sequence
 with the smallest hash is its anchor, so equal windows have equal anchors, and
 an anchor found in one document only rules out its windows. What surrounds
 the other anchors goes to shards by anchor. Each shard builds a compressed
-index of its pieces of text and searches it for every window.
+index of its pieces of text and searches it for every window. An anchor with
+too many pieces for one shard, as at the edge of a widespread passage, has its
+windows compared by hash instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ from cohortwise.llm.storage import checkpointed
 from cohortwise.llm.word_arrays import Words, chunks, mix, sequence_hashes
 
 ANCHOR_WORDS = 6
-#: Pieces of text in a shard, about.
+#: Pieces of text in a shard, about, and the most that one anchor may have there.
 SHARD_PIECES = 10_000
-#: Texts with more copies than this share of all documents are known to every task; so there are few.
+#: Texts with more copies than this share of all documents are known to every task, so there are few; likewise windows.
 COMMON_SHARE = 1 / 10_000
 ID_BUCKETS = 1 << 20
 
@@ -69,6 +71,32 @@ def _search_shard(pieces: list[np.ndarray], windows: np.ndarray, owners: np.ndar
     return own
 
 
+def _compare_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """The smallest owner of each window of each piece, as ``earlier``, where that may take words from a text.
+
+    Windows meet by anchor and hash, so no task needs all pieces of an anchor.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, sizes = batch["windows"].to_numpy(), batch["words"].value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(windows)), windows)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+            hashes = sequence_hashes(batch["words"].flatten().to_numpy().astype(np.uint64), (np.cumsum(sizes) - sizes)[row] + at, window)
+            yield pa.RecordBatch.from_arrays([*(batch[name].take(pa.array(row)) for name in ("anchor", "piece", "owner", "last")),
+                                              pa.array(at, pa.int64()), pa.array(hashes.astype(np.int64))], ["anchor", "piece", "owner", "last", "at", "window"])
+
+    same = ["anchor", "window"]
+    parts = checkpointed(pieces.select("anchor", "piece", "windows", "owner", "last", "words").mapInArrow(
+        split, "anchor bigint, piece bigint, owner bigint, last bigint, at bigint, window bigint"))
+    smallest = checkpointed(parts.groupBy(same).agg(F.min("owner").alias("earlier"), F.count("*").alias("rows")))
+    is_common = F.col("rows") > max(20, parts.count() * COMMON_SHARE)
+    common, rare = (F.broadcast(smallest.where(is_common).drop("rows")), smallest.where(~is_common).drop("rows"))
+    met = parts.join(common, same).unionByName(parts.join(common, same, "left_anti").join(rare, same))
+    return met.groupBy("anchor", "piece").agg(F.sort_array(F.collect_list(F.struct("at", "earlier"))).alias("found"), F.max("last").alias("last")).where(
+        F.array_min("found.earlier") < F.col("last")).select("anchor", "piece", F.col("found.earlier").alias("earlier"))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
     """One row per document: ``key``, n_words, n_removed and kept_sha256.
 
@@ -135,6 +163,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         pieces, "id bigint, digest bigint, anchor bigint, piece bigint, start bigint, windows bigint, words array<bigint>"))
     distinct = cut.groupBy("anchor", "piece", "windows").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.first("words").alias("words"))
     shards = -(-cut.count() // SHARD_PIECES)
+    # At most one anchor for so many pieces.
+    crowded = checkpointed(cut.select("anchor", "piece", "windows").distinct().groupBy("anchor").count().where(F.col("count") > SHARD_PIECES).select("anchor"))
 
     def search(shard: pa.Table) -> pa.Table:
         windows, owners, last = (shard[name].to_numpy() for name in ("windows", "owner", "last"))
@@ -145,8 +175,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         earlier = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(smallest)).take(pa.array(useful))
         return pa.table({"anchor": shard["anchor"].take(pa.array(useful)), "piece": shard["piece"].take(pa.array(useful)), "earlier": earlier})
 
-    answers = (distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(max(shards, 1)))).groupBy("shard")
+    answers = (distinct.join(F.broadcast(crowded), "anchor", "left_anti").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(max(shards, 1)))).groupBy("shard")
                .applyInArrow(search, "anchor bigint, piece bigint, earlier array<bigint>"))
+    if not crowded.isEmpty():
+        answers = answers.unionByName(_compare_windows(distinct.join(F.broadcast(crowded), "anchor", "left_semi"), window))
     gone = cut.drop("words").join(answers, ["anchor", "piece"]).select("id", "digest", F.explode(F.expr(
         "filter(transform(earlier, (e, i) -> if(e < id, start + i, -1)), s -> s >= 0)")).alias("start"))
     spots = gone.groupBy("id", "digest").agg(F.collect_set("start").alias("starts"))

@@ -34,7 +34,7 @@ def words_of(text):
     return WORD.findall(text or "")
 
 
-def test_substrings_removed_as_by_plain_search(docs, rows):
+def kept_by_plain_search(rows):
     first, expected = {}, {}
     for key, text, *_ in rows:
         words, gone = words_of(text), set()
@@ -43,11 +43,31 @@ def test_substrings_removed_as_by_plain_search(docs, rows):
                 gone.update(range(at, at + 13))
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         expected[key] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
+    return expected
+
+
+def test_substrings_removed_as_by_plain_search(docs, rows):
+    expected = kept_by_plain_search(rows)
     found = {r[0]: tuple(r)[1:] for r in substring_dedup.remove_repeats(docs).collect()}
     assert found == expected
     assert sum(gone for _, gone, _ in expected.values()) > 13
 
 
+def test_widespread_passage_needs_no_large_shard(spark, monkeypatch):
+    search = substring_dedup._search_shard
+
+    def search_few(pieces, *others):
+        assert len(pieces) <= 100
+        return search(pieces, *others)
+
+    monkeypatch.setattr(substring_dedup, "_search_shard", search_few)
+    monkeypatch.setattr(substring_dedup, "SHARD_PIECES", 20)
+    passage = " ".join(f"shared{k}" for k in range(16))
+    rows = [(i, " ".join(f"a{i}_{k}" for k in range(9)) + f" {passage} " + " ".join(f"b{i // 2}_{k}" for k in range(9))) for i in range(300)]
+    found = {r[0]: tuple(r)[1:] for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == kept_by_plain_search(rows)
+
+
 def test_near_copies_linked_as_by_plain_comparison(docs, rows):
     sets = {}
     for key, text, *_ in rows:
