@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from cohortwise.llm import language_id, mixing, piece_encoding, secret_scan, shingle_join
 from cohortwise.llm.storage import shared_folder
 
-#: Below this, a text is unlike every known language. Even a single common word is above.
-MIN_LANGUAGE_SCORE = 0.03
+#: From here on, a text is surely like a language: five times the standard deviation of an unrelated text's score.
+SURE_LANGUAGE_SCORE = 5 / language_id.DIMENSIONS**0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike any language; fill in missing language labels."""
+    """Drop documents without letters; fill in missing language labels.
+
+    A text too short to judge, or in an unknown language, stays without a label.
+    """
     prototypes = language_id.train_prototypes(docs)
     found = docs.withColumn("_found", language_id.identify_language(F.col("text"), prototypes))
-    known = found.where((F.col("_found.lang_pred") != language_id.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+    known = found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
+    sure = F.when(F.col("_found.score") >= SURE_LANGUAGE_SCORE, F.col("_found.lang_pred"))
+    return known.withColumn("lang", F.coalesce("lang", sure)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -198,6 +198,15 @@ def test_perplexity_tells_texts_apart_in_every_script(spark, monkeypatch, words)
     assert found[40]["perplexity"] > 2 * found[0]["perplexity"] and found[41]["perplexity"] is None
 
 
+def test_rare_words_and_unknown_scripts_stay_unlabelled(spark):
+    known = [("the river and the stone that the light", "en"), ("der Berg und das Haus für die Nacht", "de")] * 20
+    rare = ["Qwixl", "Zyzzyva", "Ogopogo", "Jukkasjärvi", "Kyrgyz", "Pfffx", "река и камень", "облако над горой", "河流石头云彩"]
+    texts = known + [(text, None) for text in [*rare, "that stone and the river", "123 !"]]
+    docs = spark.createDataFrame([(i, text, lang, "a", len(text)) for i, (text, lang) in enumerate(texts)], SCHEMA)
+    found = {r["text"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == dict(known) | dict.fromkeys(rare) | {"that stone and the river": "en"}
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES[:-1]:
