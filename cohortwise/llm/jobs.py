@@ -13,13 +13,24 @@ from cohortwise.llm import (
     language_id,
     language_model,
     mixing,
+    phrase_mining,
     piece_encoding,
     secret_scan,
     sharding,
     shingle_join,
     substring_dedup,
+    url_filter,
 )
 
+#: What is known of whole sites; any other page is judged by the list of addresses.
+URL_RULES = [
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -92,3 +103,18 @@ def classify_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document reads like those that are labelled good."""
     labels = read_table(spark, data_dir, "labels")
     return language_model.classify_quality(read_table(spark, data_dir, "documents"), labels.where("quality = 1 AND toxic = 0"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 best phrases of two to four words."""
+    return phrase_mining.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address.
+
+    The list holds the addresses of pages that read as junk, so that their
+    other spellings are blocked as well.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.junk_addresses(pages), URL_RULES)

@@ -68,11 +68,14 @@ def sequence_hashes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def chunks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+def chunks(texts: pa.Array, lower: bool = False, table: np.ndarray | None = None) -> Iterator[Words]:
     """The words of consecutive slices of ``texts``; a NULL has none.
 
-    ``lower`` turns A-Z to lower case first.
+    ``lower`` turns A-Z to lower case first; ``table`` gives each byte's
+    replacement instead.
     """
+    if lower:
+        table = ASCII_LOWER
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -81,7 +84,7 @@ def chunks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + CHUNK_BYTES, "right")) - 1)
         end = min(end, len(texts))
         part = data[offsets[begin]:offsets[end]]
-        yield _cut(ASCII_LOWER[part] if lower else part, offsets[begin:end + 1] - offsets[begin])
+        yield _cut(part if table is None else table[part], offsets[begin:end + 1] - offsets[begin])
         begin = end
 
 
