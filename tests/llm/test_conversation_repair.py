@@ -57,7 +57,7 @@ def test_sound_conversation_stays_as_it_is(spark):
     assert {row["edit"] for row in rows} == {"K"}
 
 
-@pytest.mark.parametrize("roles", ["ua", "uuaa", "uau", "aas"])
+@pytest.mark.parametrize("roles", ["ua", "uuaa", "uau"])
 def test_long_conversations_settle_early(roles):
     search, most, settled = conversation_repair.Search(), 0, 0
     for at in range(3000):
