@@ -34,7 +34,7 @@ from cohortwise.plans.extract import (
 )
 from cohortwise.plans.requests import run_extract_requests, validate_extract_requests
 from cohortwise.schemas import CLAIM_COLUMNS, DISCHARGE_COLUMNS
-from cohortwise.sources.database import scan_database
+from cohortwise.sources.database import DatabaseTable, scan_database
 from cohortwise.sources.sinks import read_extract, write_extract
 from cohortwise.sources.tables import scan, scan_claims, scan_discharges
 from cohortwise.streaming.extract_stream import stream_claim_extract, stream_discharge_extract
@@ -52,7 +52,7 @@ __all__ = [
     "shipped_claim_extract", "shipped_stay_extract",
     "run_extract_requests", "validate_extract_requests",
     "CLAIM_COLUMNS", "DISCHARGE_COLUMNS",
-    "scan_database", "read_extract", "write_extract",
+    "DatabaseTable", "scan_database", "read_extract", "write_extract",
     "scan", "scan_claims", "scan_discharges",
     "stream_claim_extract", "stream_discharge_extract",
 ]

@@ -119,26 +119,26 @@ def _cells_sql(slots_by_system) -> str:
 
 
 # Each code with each record that it finds; a record is one row of a table.
-_CODE_HITS_SQL = f"""
+CODE_HITS_SQL = f"""
 WITH entered AS (
   SELECT *, CASE code_system WHEN 'ICD10CA' THEN replace(code, '.', '')
                              WHEN 'CCI' THEN replace(replace(code, '.', ''), '-', '')
                              WHEN 'ICD9' THEN code END AS search_code FROM cohort_codes),
 records AS (
-  SELECT TRUE AS is_stay, row_number() OVER () AS row_no, patient_master_key, dad_id AS record_id, admission_date AS on_date,
+  SELECT TRUE AS is_stay, row_number() OVER () AS row_no, patient_master_key, dad_id AS record_id, admission_date AS on_date, gender, age_year AS age,
     [{_cells_sql({S.ICD10CA: S.DIAGNOSIS_SLOTS, S.CCI: S.INTERVENTION_SLOTS})}] AS cells FROM discharges WHERE {VALID_KEY}
   UNION ALL
-  SELECT FALSE, row_number() OVER (), patient_master_key, msp_id, serv_dt,
+  SELECT FALSE, row_number() OVER (), patient_master_key, msp_id, serv_dt, clnt_gndr, year(serv_dt) - clnt_birth_year,
     [{_cells_sql({S.ICD9: S.CLAIM_DIAGNOSIS_SLOTS})}] FROM claims WHERE {VALID_KEY}),
-slots AS (SELECT is_stay, row_no, patient_master_key, record_id, on_date, unnest(cells) AS cell FROM records),
+slots AS (SELECT is_stay, row_no, patient_master_key, record_id, on_date, gender, age, unnest(cells) AS cell FROM records),
 hits AS (
-  SELECT DISTINCT e.code_row_id, e.cohort_id, s.is_stay, s.row_no, s.patient_master_key, s.record_id, s.on_date
+  SELECT DISTINCT e.code_row_id, e.cohort_id, s.is_stay, s.row_no, s.patient_master_key, s.record_id, s.on_date, s.gender, s.age
   FROM entered e JOIN slots s ON e.code_system = s.cell.system
    AND CASE WHEN e.code_system = 'ICD9' THEN s.cell.value = e.search_code
             ELSE s.cell.value LIKE replace(e.search_code, '\\', '\\\\') || '%' ESCAPE '\\' END)
 """
 
-COHORT_PATIENT_REGISTRY_SQL = _CODE_HITS_SQL + """
+COHORT_PATIENT_REGISTRY_SQL = CODE_HITS_SQL + """
 SELECT cohort_id, patient_master_key,
   count(DISTINCT CASE WHEN is_stay THEN record_id END) AS stay_count,
   count(DISTINCT CASE WHEN NOT is_stay THEN record_id END) AS claim_count,
@@ -146,7 +146,7 @@ SELECT cohort_id, patient_master_key,
 FROM hits GROUP BY cohort_id, patient_master_key
 """
 
-CODE_LIST_HITS_SQL = _CODE_HITS_SQL + """
+CODE_LIST_HITS_SQL = CODE_HITS_SQL + """
 SELECT e.code_row_id, e.cohort_id, e.code_system, e.code, e.search_code,
   CASE WHEN e.search_code IS NOT NULL THEN coalesce(h.n, 0) END AS record_count
 FROM entered e LEFT JOIN (SELECT code_row_id, count(*) AS n FROM hits GROUP BY code_row_id) h USING (code_row_id)

@@ -23,8 +23,9 @@ from cohortwise.plans.extract import (
     shipped_claim_extract,
     shipped_stay_extract,
 )
-from cohortwise.sources.sinks import job_dir, write_extract
+from cohortwise.sources.sinks import first_file_state, job_dir, write_extract
 from cohortwise.sources.tables import read_table, table_path
+from cohortwise.streaming.census_stream import daily_census, stream_hospital_census as start_census_stream
 from cohortwise.streaming.extract_stream import stream_claim_extract as start_claim_stream
 from cohortwise.streaming.extract_stream import stream_discharge_extract as start_stay_stream
 
@@ -67,10 +68,15 @@ RUN_EXTRACTS_SQL = (
     + claim_window("2020-12-01", "2020-12-15") + " AND " + VALID_KEY + " AND " + claim_age(18, 40))
 
 
+def _stream_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """Where a stream over a table keeps its progress: the same folder until the table is written anew."""
+    return job_dir(spark, job, data_dir, first_file_state(read_table(spark, data_dir, table)))
+
+
 def stream_discharge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped stay extract run as a stream over the stay files; returns
     the output after every file present has been processed."""
-    base = job_dir(spark, "stream_discharge_extract", data_dir)
+    base = _stream_dir(spark, "stream_discharge_extract", data_dir, S.DISCHARGES)
     query = start_stay_stream(spark, table_path(data_dir, S.DISCHARGES), f"{base}/out",
                               f"{base}/checkpoint", SHIPPED_START, SHIPPED_END, age=SHIPPED_AGE)
     query.awaitTermination()
@@ -85,7 +91,7 @@ def stream_coded_stay_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     stream over the stay files; returns the output after every file present
     has been processed."""
     source = table_path(data_dir, S.DISCHARGES)
-    base = job_dir(spark, "stream_coded_stay_extract", data_dir)
+    base = _stream_dir(spark, "stream_coded_stay_extract", data_dir, S.DISCHARGES)
     query = start_stay_stream(spark, source, f"{base}/out", f"{base}/checkpoint", *YEAR_2021,
                               icd_codes=["J44", "J45"], cci_codes=["1WZ19"])
     query.awaitTermination()
@@ -98,7 +104,7 @@ STREAM_CODED_STAY_EXTRACT_SQL = ICD_OR_CCI_STAYS_SQL
 def stream_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped claim extract run as a stream over the claim files; returns
     the output after every file present has been processed."""
-    base = job_dir(spark, "stream_claim_extract", data_dir)
+    base = _stream_dir(spark, "stream_claim_extract", data_dir, S.CLAIMS)
     query = start_claim_stream(spark, table_path(data_dir, S.CLAIMS), f"{base}/out",
                                f"{base}/checkpoint", SHIPPED_START, SHIPPED_END, age=SHIPPED_AGE)
     query.awaitTermination()
@@ -106,3 +112,20 @@ def stream_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CLAIM_EXTRACT_SQL = SHIPPED_CLAIM_EXTRACT_SQL
+
+
+def stream_hospital_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients in each hospital on each day, kept current by a stream over the
+    stay files; returns the census after every file present has been processed."""
+    base = _stream_dir(spark, "stream_hospital_census", data_dir, S.DISCHARGES)
+    start_census_stream(spark, table_path(data_dir, S.DISCHARGES), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return daily_census(spark.read.parquet(f"{base}/out"))
+
+
+STREAM_HOSPITAL_CENSUS_SQL = f"""
+SELECT hospital, CAST(day AS DATE) AS census_date, count(DISTINCT patient_master_key) AS patient_count
+FROM (SELECT hospital, patient_master_key,
+        unnest(generate_series(admission_date, separation_date - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS day
+      FROM discharges WHERE {VALID_KEY} AND admission_date < separation_date)
+GROUP BY ALL
+"""

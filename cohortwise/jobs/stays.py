@@ -255,8 +255,8 @@ LONG_LIST_NAME = "chronic_conditions_long_list"
 
 
 def long_code_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays of the whole span whose diagnoses match a 500-plus prefix list."""
-    return _listed_code_search(spark, data_dir, LONG_LIST_NAME, [S.ICD10CA],
+    """Stays of the whole span that match a 500-plus list of diagnosis and intervention prefixes."""
+    return _listed_code_search(spark, data_dir, LONG_LIST_NAME, [S.ICD10CA, S.CCI],
                                dt.date(2019, 4, 1), dt.date(2022, 3, 31))
 
 
@@ -274,8 +274,10 @@ CCI_NORMALISED_SQL = "replace(replace(c.code, '.', ''), '-', '')"
 LONG_CODE_LIST_SEARCH_SQL = (
     "SELECT d.patient_master_key, d.dad_id, d.admission_date, d.separation_date\n"
     "FROM discharges d\nWHERE "
-    + stay_window("2019-04-01", "2022-03-31") + " AND " + VALID_KEY + "\n  AND "
-    + _listed_codes_sql(LONG_LIST_NAME, S.ICD10CA, S.DIAGNOSIS_SLOTS, ICD_NORMALISED_SQL))
+    + stay_window("2019-04-01", "2022-03-31") + " AND " + VALID_KEY + "\n  AND ("
+    + _listed_codes_sql(LONG_LIST_NAME, S.ICD10CA, S.DIAGNOSIS_SLOTS, ICD_NORMALISED_SQL)
+    + "\n   OR "
+    + _listed_codes_sql(LONG_LIST_NAME, S.CCI, S.INTERVENTION_SLOTS, CCI_NORMALISED_SQL) + ")")
 
 WILDCARD_LIST_NAME = "wildcard_codes"
 

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 PREVIEW_ROWS = 6
 PROFILE_SAMPLES = 5
+# Groups of partitions whose samples are merged first.
+MERGED_AT_ONCE = 256
 
 PROFILE_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType(), False),
@@ -33,28 +35,23 @@ def profile_extract(df: DataFrame, samples: int = PROFILE_SAMPLES) -> DataFrame:
     """One row per column: position (1-based), name, Spark SQL type name,
     the row count of ``df`` (same in every row) and a few sample values.
 
-    Names and types come from the schema. The row count is one aggregate
-    over ``df`` evaluated as a scalar subquery; the samples are the first
-    ``samples`` rows cast to text, so profiling reads the data once plus a
-    handful of rows.
+    Names and types come from the schema. ``df`` is evaluated once: every
+    partition counts its rows and keeps its first ``samples`` as text, and both
+    are then reduced in two steps, so that no task gets more than a few rows
+    from each of some partitions.
     """
-    spark = df.sparkSession
-    layout = spark.createDataFrame(
+    layout = df.sparkSession.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
         PROFILE_SCHEMA)
-    total = df.select(F.count(F.lit(1)).cast("bigint")).scalar()
-    if not df.columns:
-        return layout.select("*", total.alias("row_count"), F.lit(None).cast("string").alias("sample_values"))
-    as_text = df.limit(samples).select(
-        *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")).alias(f"c{i}")
-          for i, c in enumerate(df.columns)])
-    names = {f"c{i}": c for i, c in enumerate(df.columns)}
-    long_form = as_text.unpivot([], list(names), "slot", "value")
-    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    sampled = (long_form
-               .groupBy(mapping[F.col("slot")].alias("column_name"))
-               .agg(F.concat_ws(", ", F.collect_list("value")).alias("sample_values")))
-    return (layout.join(F.broadcast(sampled), "column_name", "left")
-            .select("position", "column_name", "data_type",
-                    total.alias("row_count"), "sample_values")
+    cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in df.columns]
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = df.select("*", within.alias("_at"), (F.spark_partition_id() % MERGED_AT_ONCE).alias("_group"))
+    few = F.collect_list(F.when(F.col("_at") < samples, F.array(*cells).cast("array<string>")))
+    parts = numbered.groupBy("_group").agg(F.count(F.lit(1)).alias("rows"), F.slice(few, 1, samples).alias("some"))
+    whole = parts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                      F.slice(F.flatten(F.collect_list("some")), 1, samples).alias("some"))
+    values = F.transform("some", lambda row: F.get(row, F.col("position") - 1))
+    return (layout.join(F.broadcast(whole))
+            .select("position", "column_name", "data_type", "row_count",
+                    F.when(F.size("some") > 0, F.array_join(values, ", ")).alias("sample_values"))
             .orderBy("position"))

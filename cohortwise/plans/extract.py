@@ -38,12 +38,13 @@ from cohortwise.operators.filters import (
 )
 from cohortwise.operators.inspect import preview_rows, profile_extract
 from cohortwise.operators.projection import require_columns, select_columns, unique_columns
+from cohortwise.sources.database import DatabaseTable
 from cohortwise.sources.sinks import write_extract
 
 log = logging.getLogger(__name__)
 
 
-def extract_discharges(df: DataFrame, start_date: str | dt.date, end_date: str | dt.date, *,
+def extract_discharges(df: DataFrame | DatabaseTable, start_date: str | dt.date, end_date: str | dt.date, *,
                        columns: Sequence[str] | None = None, age: object = None,
                        icd_codes: Sequence[str] | None = None,
                        cci_codes: Sequence[str] | None = None) -> DataFrame:
@@ -57,7 +58,9 @@ def extract_discharges(df: DataFrame, start_date: str | dt.date, end_date: str |
       an absent or empty list adds nothing
     * ``columns``: output columns in order, ``None`` for all
 
-    Malformed arguments raise before any row is read.
+    Malformed arguments raise before any row is read. A
+    :class:`~cohortwise.sources.database.DatabaseTable` tests the codes
+    itself, however many there are.
     """
     first = parse_date(start_date, "start_date")
     last = parse_date(end_date, "end_date")
@@ -65,6 +68,9 @@ def extract_discharges(df: DataFrame, start_date: str | dt.date, end_date: str |
     icd = check_codes(icd_codes, what="ICD-10-CA", normalize=normalize_icd)
     cci = check_codes(cci_codes, what="CCI", normalize=normalize_cci)
     names = unique_columns(columns)
+    if isinstance(df, DatabaseTable):
+        lists = [(S.DIAGNOSIS_SLOTS, icd or []), (S.INTERVENTION_SLOTS, cci or [])]
+        df = df.matching(lists) if icd or cci else df.rows()
 
     needed = [S.PATIENT_KEY, S.ADMISSION_DATE, S.SEPARATION_DATE]
     if band is not None:
@@ -88,7 +94,7 @@ def extract_discharges(df: DataFrame, start_date: str | dt.date, end_date: str |
     return select_columns(df.filter(all_of(tests)), names)
 
 
-def extract_claims(df: DataFrame, start_date: str | dt.date, end_date: str | dt.date, *,
+def extract_claims(df: DataFrame | DatabaseTable, start_date: str | dt.date, end_date: str | dt.date, *,
                    columns: Sequence[str] | None = None, age: object = None,
                    diag_codes: Sequence[str] | None = None) -> DataFrame:
     """Claims of valid patients served inside a window, optionally by age and code.
@@ -109,6 +115,8 @@ def extract_claims(df: DataFrame, start_date: str | dt.date, end_date: str | dt.
     band = parse_age_filter(age)
     codes = check_codes(diag_codes, what="ICD-9")
     names = unique_columns(columns)
+    if isinstance(df, DatabaseTable):
+        df = df.rows()
 
     needed = [S.PATIENT_KEY, S.SERVICE_DATE]
     if band is not None:

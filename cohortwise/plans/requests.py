@@ -175,8 +175,9 @@ def _age_test(age: Column) -> Column:
 
 
 def _codes_digest(slots: Mapping[str, Sequence[str]]) -> Column:
-    """A digest of a row's codes by system; NULL slots don't count."""
-    return F.md5(F.concat_ws("\x1e", *[F.concat_ws("\x1f", *names) for names in slots.values()]))
+    """A digest of a row's codes by system; NULL slots don't count, empty codes do."""
+    marked = [[F.concat(F.lit("="), F.col(name)) for name in names] for names in slots.values()]
+    return F.md5(F.concat_ws("\x1e", *[F.concat_ws("\x1f", *codes) for codes in marked]))
 
 
 def with_cohorts(rows: DataFrame, dataset: str, cohorts: DataFrame, codes: DataFrame) -> DataFrame:

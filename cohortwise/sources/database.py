@@ -16,11 +16,14 @@ bounds, since the window filter keeps only rows inside it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.functions.codes import reduce_prefixes
+
 
 def scan_database(spark: SparkSession, url: str, table: str, *,
                   user: str | None = None, password: str | None = None,
@@ -58,20 +61,47 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def prefix_query(table: str, slots: Sequence[str], codes: Sequence[str]) -> str:
-    """``table`` reduced to rows where some slot starts with some code, as a subquery for :func:`scan_database`.
+def prefix_query(table: str, lists: Sequence[tuple[Sequence[str], Sequence[str]]]) -> str:
+    """``table`` reduced to rows that match one of ``lists``, as a subquery for :func:`scan_database`.
 
-    The database evaluates the codes, with their wildcards, as one list of
+    Each list has slots and codes; a row matches if some slot starts with some
+    code. The database evaluates the codes, with their wildcards, as one list of
     patterns, so the statement has one term for each code and one for each
     slot. Codes come normalised. Without codes no row is left.
     """
-    if not codes:
-        return f"(SELECT r.* FROM {table} r WHERE 1 = 0) listed"
-    patterns = [code.replace("\\", "\\\\") + "%" for code in dict.fromkeys(codes)]
-    width = max(map(len, patterns))
-    listed = ", ".join(f"(CAST({_sql_string(p)} AS VARCHAR({width})))" for p in patterns)
-    tests = " OR ".join(f'r."{slot}" LIKE c.pattern ESCAPE \'\\\'' for slot in slots)
-    return f"(SELECT r.* FROM {table} r WHERE EXISTS (SELECT 1 FROM (VALUES {listed}) c (pattern) WHERE {tests})) listed"
+    tests = []
+    for slots, codes in lists:
+        if codes:
+            patterns = [code.replace("\\", "\\\\") + "%" for code in dict.fromkeys(codes)]
+            width = max(map(len, patterns))
+            listed = ", ".join(f"(CAST({_sql_string(p)} AS VARCHAR({width})))" for p in patterns)
+            found = " OR ".join(f'r."{slot}" LIKE c.pattern ESCAPE \'\\\'' for slot in slots)
+            tests.append(f"EXISTS (SELECT 1 FROM (VALUES {listed}) c (pattern) WHERE {found})")
+    return f"(SELECT r.* FROM {table} r WHERE {' OR '.join(tests) or '1 = 0'}) listed"
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A database table that extracts read, with code lists of any length tested by the database.
+
+    ``table`` is a name or a subquery in brackets, without an alias. ``options``
+    are further arguments of :func:`scan_database`.
+    """
+
+    spark: SparkSession
+    url: str
+    table: str
+    options: Mapping[str, object] = field(default_factory=dict)
+
+    def rows(self) -> DataFrame:
+        """All rows, lazily."""
+        return scan_database(self.spark, self.url, f"(SELECT r.* FROM {self.table} r) whole", **self.options)
+
+    def matching(self, lists: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+        """Rows that match a prefix list (slots and normalised codes), lazily."""
+        reduced = [(slots, reduce_prefixes(codes)) for slots, codes in lists]
+        return scan_database(self.spark, self.url, prefix_query(
+            self.table, [(slots, codes.literals + codes.wildcards) for slots, codes in reduced]), **self.options)
 
 
 def same_as_typed(df: DataFrame, slots: Sequence[str], codes: Sequence[str]) -> DataFrame:

@@ -134,6 +134,20 @@ def files_fingerprint(*tables: DataFrame) -> str:
     return hashlib.sha1("\n".join(found).encode("utf-8")).hexdigest()
 
 
+def first_file_state(table: DataFrame) -> str:
+    """A digest of the table's oldest file.
+
+    It stays the same while files are added and changes when the table is
+    written anew, so a stream's progress may be kept under it.
+    """
+    found = []
+    for path in table.inputFiles():
+        fs, hadoop_path = _filesystem(table.sparkSession, path)
+        status = fs.getFileStatus(hadoop_path)
+        found.append((status.getModificationTime(), path, status.getLen()))
+    return hashlib.sha1(repr(min(found, default=None)).encode("utf-8")).hexdigest()
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs, under the shared folder.
 

@@ -9,6 +9,7 @@ from cohortwise import schemas as S
 from cohortwise.__main__ import _codes
 from cohortwise.functions.codes import reduce_prefixes
 from cohortwise.jobs import claims, cohorts, requests, stays
+from cohortwise.plans.requests import request_rows, validate_extract_requests
 from cohortwise.sources.database import prefix_query
 from fixtures import claim_frame, source_schema, stay_frame
 
@@ -37,10 +38,10 @@ def test_search_without_codes_finds_nothing(spark, folder):
     assert found(stays.wildcard_prefix_search(spark, folder)) == []
 
 
-def test_long_list_search_uses_diagnosis_codes_only(spark, folder):
+def test_list_search_uses_codes_of_both_systems(spark, folder):
     write_codes(spark, folder, (stays.LONG_LIST_NAME, "ICD10CA", "J44.0"), (stays.LONG_LIST_NAME, "CCI", "1.WZ"),
                 (stays.WILDCARD_LIST_NAME, "ICD10CA", "J4_0"), (stays.WILDCARD_LIST_NAME, "CCI", "1.WZ.19"))
-    assert found(stays.long_code_list_search(spark, folder)) == [1, 10, 11]
+    assert found(stays.long_code_list_search(spark, folder)) == [1, 3, 5, 10, 11]
     assert found(stays.wildcard_prefix_search(spark, folder)) == [1, 3, 5, 6, 10, 11]
 
 
@@ -67,6 +68,19 @@ def test_changed_requests_are_answered_anew(spark, folder):
     assert answers == [[(1, 1), (1, 5), (1, 9)], [(1, 1), (1, 5), (1, 9), (2, 5), (2, 9)]]
 
 
+def test_stay_without_codes_matches_no_list(spark, folder, small_dir, scratch):
+    # An empty code and no code at all look alike once joined, but only the first is a code.
+    rows = [(1, 1, 30, dt.date(2020, 12, 2), dt.date(2020, 12, 3), {}), (2, 2, 30, dt.date(2020, 12, 2), dt.date(2020, 12, 3), {"diag_code_3": ""})]
+    table = stay_frame(spark, source_schema(spark, small_dir, S.DISCHARGES), rows)
+    codes = spark.createDataFrame([(1, 1, "any", "ICD10CA", ".", None)], CODES)
+    request = spark.createDataFrame([(7, None, "discharges", dt.date(2020, 12, 1), dt.date(2020, 12, 31), None, None, 1, None)],
+                                    "request_id long, requested_at timestamp, dataset string, start_date date, end_date date, "
+                                    "age_lower int, age_upper int, cohort_id long, columns array<string>")
+    sources = {S.DISCHARGES: table}
+    valid = validate_extract_requests(request, codes, {S.DISCHARGES: table.columns})
+    assert found(request_rows(valid, codes, sources)[S.DISCHARGES]) == [2]
+
+
 def test_command_line_codes_are_trimmed():
     assert _codes("J44, J45") == ["J44", "J45"]
 
@@ -95,6 +109,6 @@ def test_claims_matching_codes_as_typed(spark, folder):
 
 
 def test_database_query_holds_each_code_and_slot_once():
-    query = prefix_query("stays", ["a", "b"], ["J44", "J4_0", "O'1", "J44"])
+    query = prefix_query("stays", [(["a", "b"], ["J44", "J4_0", "O'1", "J44"]), (["c"], [])])
     assert query.count("J44%") == 1 and "'O''1%'" in query and query.count(" LIKE ") == 2
-    assert "1 = 0" in prefix_query("stays", ["a"], [])
+    assert "1 = 0" in prefix_query("stays", [(["a"], [])])

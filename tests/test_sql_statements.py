@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from cohortwise.jobs import claims, cohorts, outputs, requests, stays
+from cohortwise.jobs import claims, cohorts, outputs, requests, stays, studies
 from compare import assert_same_rows
 
 PAIRS = [
@@ -65,6 +65,13 @@ PAIRS = [
     (cohorts.cohort_patient_registry, cohorts.COHORT_PATIENT_REGISTRY_SQL),
     (cohorts.code_list_hits, cohorts.CODE_LIST_HITS_SQL),
     (outputs.stream_coded_stay_extract, outputs.STREAM_CODED_STAY_EXTRACT_SQL),
+    (outputs.stream_hospital_census, outputs.STREAM_HOSPITAL_CENSUS_SQL),
+    (studies.care_episodes, studies.CARE_EPISODES_SQL),
+    (studies.episode_claims, studies.EPISODE_CLAIMS_SQL),
+    (studies.readmission_curve, studies.READMISSION_CURVE_SQL),
+    (studies.cohort_cases, studies.COHORT_CASES_SQL),
+    (studies.cohort_comorbidities, studies.COHORT_COMORBIDITIES_SQL),
+    (studies.cohort_patient_counts, studies.COHORT_PATIENT_COUNTS_SQL),
 ]
 
 
