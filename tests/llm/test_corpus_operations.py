@@ -212,3 +212,16 @@ def test_stages_take_odd_and_empty_tables(spark, docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, "").columns == docs.columns
             stage(spark, table, "").count()
+
+
+def test_one_id_may_have_several_texts_of_one_length(spark):
+    # Both texts of document 5 have as many n-grams; each has a near copy of its own.
+    one, two = (" ".join(f"{letter}{k}" for k in range(60)) for letter in "ab")
+    rows = [(5, one), (5, two), (7, f"{one} end"), (8, f"{two} end"), (9, " ".join(f"c{k}" for k in range(60)))]
+    found = {r[0]: r["component_id"] for r in shingle_join.join_alike(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85).collect()}
+    assert found == {5: 5, 7: 5, 8: 5, 9: 9}
+
+
+def test_near_copies_found_over_many_slices(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SLICE_BYTES", 500)
+    test_near_copies_linked_as_by_plain_comparison(docs, rows)
