@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.llm import language_id, mixing, piece_encoding, secret_scan, shingle_join
@@ -19,16 +19,21 @@ from cohortwise.llm.storage import shared_folder
 SURE_LANGUAGE_SCORE = 5 / language_id.DIMENSIONS**0.5
 
 
+def _with_changes(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs``, which ``found`` holds in ``row``, some of them changed."""
+    return found.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters; fill in missing language labels.
 
     A text too short to judge, or in an unknown language, stays without a label.
     """
     prototypes = language_id.train_prototypes(docs)
-    found = docs.withColumn("_found", language_id.identify_language(F.col("text"), prototypes))
-    known = found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
-    sure = F.when(F.col("_found.score") >= SURE_LANGUAGE_SCORE, F.col("_found.lang_pred"))
-    return known.withColumn("lang", F.coalesce("lang", sure)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language_id.identify_language(F.col("text"), prototypes).alias("found"))
+    known = found.where(F.col("found.lang_pred") != language_id.UNDETERMINED)
+    sure = F.when(F.col("found.score") >= SURE_LANGUAGE_SCORE, F.col("found.lang_pred"))
+    return _with_changes(known, docs, lang=F.coalesce("row.lang", sure))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +48,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
     field = secret_scan.train_random_field(docs)
-    found = docs.withColumn("_spans", secret_scan.find_secrets(F.col("text"), field)["spans"])
-    masked = found.withColumn("text", secret_scan.redact("text", "_spans"))
-    return masked.withColumn("n_chars", F.when(F.col("_spans") == "", F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), secret_scan.find_secrets(F.col("text"), field)["spans"].alias("spans"))
+    masked = found.withColumn("masked", secret_scan.redact("row.text", "spans"))
+    return _with_changes(masked, docs, text=F.col("masked"), n_chars=F.when(F.col("spans") == "", F.col("row.n_chars")).otherwise(F.length("masked")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
