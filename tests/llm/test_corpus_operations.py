@@ -125,6 +125,23 @@ def test_embeddings_linked_as_by_all_cosines(spark):
     assert all(found[key] == (0, key, True) for key, _ in odd)
 
 
+@pytest.mark.parametrize("cosine, size", [(0.93, 4000), (0.905, 3000), (0.99, 2500), (0.93, 300)])
+def test_links_within_large_groups_are_found(spark, cosine, size):
+    random = np.random.default_rng(2)
+    parts = random.standard_normal((size + 2000, 48))
+    parts /= np.linalg.norm(parts, axis=1, keepdims=True)
+    centre = parts[-1]
+    # Vectors at this cosine from each other, around a common centre, among unrelated ones.
+    parts[:size] = np.sqrt(cosine) * centre + np.sqrt(1 - cosine) * parts[:size]
+    parts /= np.linalg.norm(parts, axis=1, keepdims=True)
+    links = (parts @ parts.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(parts.tolist())], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in embedding_links.link_embeddings(table).collect()}
+    counts = np.array([found[i]["n_links"] for i in range(len(parts))])
+    assert (counts <= links).all() and counts.sum() >= 0.98 * links.sum()
+    assert {found[i]["component_id"] for i in np.flatnonzero(links[:size])} == {int(np.flatnonzero(links)[0])}
+
+
 def test_languages_told_apart(spark):
     known = [("the river and the stone that the light", "en"), ("der Berg und das Haus für die Nacht", "de")] * 20
     prototypes = language_id.train_prototypes(spark.createDataFrame(known, "text string, lang string"))
@@ -207,6 +224,15 @@ def test_rare_words_and_unknown_scripts_stay_unlabelled(spark):
     assert found == dict(known) | dict.fromkeys(rare) | {"that stone and the river": "en"}
 
 
+def test_stages_keep_columns_of_any_name(spark, docs):
+    names = ["row", "found", "spans", "masked", "_row", "_key", "_taken", "_copies", "_spans", "host_kept"]
+    wide = docs.select("*", *[F.concat(F.lit(f"{name} "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, wide, "")
+        assert result.columns == wide.columns
+        assert all(row[name] == f"{name} {row['doc_id']}" for row in result.collect() for name in names)
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES[:-1]:
