@@ -23,7 +23,7 @@ DIMENSIONS = 1024
 TRAINING_TEXTS = 5_000
 UNDETERMINED = "und"
 #: Texts and letters handled at once, and triples expanded into vectors at once.
-TEXTS_AT_ONCE, LETTERS_AT_ONCE, TRIPLES_AT_ONCE = 256, 1 << 20, 1 << 13
+TEXTS_AT_ONCE, LETTERS_AT_ONCE, TRIPLES_AT_ONCE = 256, 1 << 19, 1 << 11
 
 
 @lru_cache(maxsize=1)
@@ -31,7 +31,7 @@ def _is_letter() -> np.ndarray:
     return np.array([chr(code).isalpha() for code in range(0x110000)])
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=10_000)
 def _letter_vector(code: int) -> np.ndarray:
     bits = np.random.default_rng(code).integers(0, 2, DIMENSIONS, dtype=np.int8)
     return (2 * bits - 1).astype(np.float32)
@@ -39,7 +39,7 @@ def _letter_vector(code: int) -> np.ndarray:
 
 def _number(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, and each key's place among them; ``span`` is above every key."""
-    if span > 1 << 24:
+    if span > 1 << 21:
         return np.unique(keys, return_inverse=True)
     seen = np.zeros(span, bool)
     seen[keys] = True
@@ -157,4 +157,5 @@ def identify_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column
             named = [names[b] if n else UNDETERMINED for b, n in zip(best, length, strict=True)]
             yield pa.StructArray.from_arrays([pa.array(named, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    return predict(text)
+    # Spark would run it again for each use of its result.
+    return predict.asNondeterministic()(text)

@@ -146,7 +146,9 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", w
     times = F.floor(F.col("_copies") + step).cast("int")
     whole = F.lit(-1).cast("long")
     parts = F.concat(F.array_repeat(whole, times), F.when(F.col("_part") > 0, F.array("_part")).otherwise(F.array().cast("array<bigint>")))
-    taken = docs.select("*", *row_key).join(plan, ["_key", "_key2"]).withColumn("_taken", F.explode(parts))
-    words = F.split(F.trim(F.col(text), F.lit(SPACES)), f"[{SPACES}]+")
+    row = {name: F.col("_row")[name] for name in docs.columns}
+    taken = docs.select(F.struct("*").alias("_row"), *row_key).join(plan, ["_key", "_key2"]).withColumn("_taken", F.explode(parts))
+    words = F.split(F.trim(row[text], F.lit(SPACES)), f"[{SPACES}]+")
     first_words = F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), " ")
-    return taken.withColumn(text, F.when(F.col("_taken") < 0, F.col(text)).otherwise(first_words)).select(*docs.columns)
+    row[text] = F.when(F.col("_taken") < 0, row[text]).otherwise(first_words)
+    return taken.select(*[column.alias(name) for name, column in row.items()])

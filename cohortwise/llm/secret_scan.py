@@ -296,7 +296,8 @@ def find_secrets(text: Column, field: RandomField) -> Column:
             yield pa.array(list(scan(texts)), pa.struct([("n_assign", pa.int64()), ("n_access", pa.int64()), ("n_hex", pa.int64()),
                                                          ("base_sha256", pa.string()), ("spans", pa.string())]))
 
-    return secrets(text)
+    # Spark would run it again for each use of its result.
+    return secrets.asNondeterministic()(text)
 
 
 @F.arrow_udf(StringType())
