@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gc
+import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +31,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     kept = df.checkpoint()
     del df
+    _release(context)
+    return kept
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """As ``checkpointed``, but as a compressed table, for wide rows that repeat each other."""
+    spark, folder = df.sparkSession, f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    schema = df.schema
+    del df
+    _release(spark.sparkContext)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _release(context: SparkContext) -> None:
     gc.collect()
     context._jvm.System.gc()
-    return kept

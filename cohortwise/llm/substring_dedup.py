@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.fm_index import FMIndex
-from cohortwise.llm.storage import checkpointed
+from cohortwise.llm.storage import checkpointed, stored
 from cohortwise.llm.word_arrays import Words, chunks, mix, sequence_hashes
 
 ANCHOR_WORDS = 6
@@ -159,7 +159,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                     ["id", "digest", "anchor", "piece", "start", "windows", "words"])
 
     suspected = _marked(named.where("id IS NOT NULL"), suspects).join(suspects, "id").select("id", "digest", "text", "anchors")
-    cut = checkpointed(suspected.mapInArrow(
+    cut = stored(suspected.mapInArrow(
         pieces, "id bigint, digest bigint, anchor bigint, piece bigint, start bigint, windows bigint, words array<bigint>"))
     distinct = cut.groupBy("anchor", "piece", "windows").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.first("words").alias("words"))
     shards = -(-cut.count() // SHARD_PIECES)
