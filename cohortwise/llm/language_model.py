@@ -2,7 +2,7 @@
 
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing
 over characters as they are, so it serves every script. It is a table that
-grows with the trusted text and never leaves the cluster. Documents are dealt
+grows with the trusted text and never leaves the cluster. Documents are packed
 into blocks. A block asks the table once for each n-gram that it holds, however
 often it occurs, so a common n-gram has no more rows than there are blocks. A
 document is kept if its perplexity is usual for trusted text of its language.
@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -26,8 +29,9 @@ ORDER, UNIT_BITS = 4, 16
 #: The share of a language's trusted documents that the threshold lets pass, and the room above it.
 QUANTILE, ROOM = 0.99, 1.1
 GRAMS_AT_ONCE = 1 << 21
-#: Bytes of text in a block, about.
-BLOCK_BYTES = 1 << 23
+#: Bytes of text in a block, about, and those that a row counts besides its text.
+BLOCK_BYTES, ROW_BYTES = 1 << 23, 64
+PACKING_LEVEL = 3
 
 
 def _grams(text: str) -> Iterator[np.ndarray]:
@@ -100,37 +104,84 @@ def smooth(grams: DataFrame, asked: DataFrame) -> DataFrame:
     return chances
 
 
+def _packed(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` as compressed ``content`` of about BLOCK_BYTES of text; ``block`` is a hash of it.
+
+    So texts move through the cluster once, at a fraction of their size. Equal
+    blocks share a name, and a task that runs again names its blocks alike.
+    """
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema) as stream:
+            for part in held:
+                stream.write_batch(part)
+        content = pa.Codec("zstd", compression_level=PACKING_LEVEL).compress(sink.getvalue(), asbytes=True)
+        name = int.from_bytes(blake2b(content, digest_size=8).digest(), "little", signed=True)
+        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([content])], ["block", "content"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last, done = [], 0, 0
+        for batch in batches:
+            # A row belongs to the stretch of BLOCK_BYTES in which it begins.
+            sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES
+            stretch = (done + np.cumsum(sizes) - sizes) // BLOCK_BYTES
+            done += int(sizes.sum())
+            edges = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(stretch)]
+            for begin, end in pairwise(edges):
+                if begin == end:
+                    continue
+                if held and stretch[begin] != last:
+                    yield packed(held)
+                    held = []
+                held.append(batch.slice(begin, end - begin))
+                last = stretch[begin]
+        if held:
+            yield packed(held)
+
+    return docs.mapInArrow(pack, "block bigint, content binary")
+
+
+def _unpacked(block: pa.Table) -> Iterator[pa.Table]:
+    for content in block["content"]:
+        yield pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(content.as_buffer()), "zstd")).read_all()
+
+
 def perplexity(docs: DataFrame, grams: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the perplexity of each text for each character instead of the text; NULL if it has none.
 
     ``grams`` are the counted n-grams of trusted text.
     """
     others = [name for name in docs.columns if name != text]
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    dealt = docs.select(F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).alias("_block"), *others, F.col(text).alias("_text"))
+    held = checkpointed(count_grams(docs, text).select("gram"))
+    chances = checkpointed(smooth(grams, held).select("gram", F.log("chance").alias("chance")))
+    # Both uses below read the same shuffled blocks.
+    blocks = _packed(docs, text).repartition("block")
 
     def ask(block: pa.Table) -> pa.Table:
-        held = [np.unique(grams) for body in block["_text"] for grams in _grams(body.as_py() or "")]
+        held = [grams for part in _unpacked(block) for body in part[text] for grams in _grams(body.as_py() or "")]
         distinct = np.unique(np.concatenate([np.empty(0, np.int64), *held]))
-        return pa.table({"_block": pa.array(np.full(len(distinct), block["_block"][0].as_py())), "gram": distinct})
+        return pa.table({"block": pa.array(np.full(len(distinct), block["block"][0].as_py())), "gram": distinct})
 
-    asked = checkpointed(dealt.select("_block", "_text").groupBy("_block").applyInArrow(ask, "_block bigint, gram bigint"))
-    answers = asked.join(smooth(grams, asked), "gram").select("_block", "gram", F.log("chance").alias("chance"))
+    asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, gram bigint")
+    answers = asked.join(chances, "gram").select("block", "gram", "chance")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         known, chances = answers["gram"].to_numpy(), answers["chance"].to_numpy()
         order = np.argsort(known)
         known, chances = known[order], chances[order]
-        found = []
-        for body in block["_text"]:
-            body = body.as_py() or ""
-            total = sum(float(chances[np.searchsorted(known, grams)].sum()) for grams in _grams(body))
-            found.append(float(np.exp(-total / len(body))) if body else None)
-        return block.select(others).append_column("perplexity", pa.array(found, pa.float64()))
+        scored = []
+        for part in _unpacked(block):
+            found = []
+            for body in part[text]:
+                body = body.as_py() or ""
+                total = sum(float(chances[np.searchsorted(known, grams)].sum()) for grams in _grams(body))
+                found.append(float(np.exp(-total / len(body))) if body else None)
+            scored.append(part.select(others).append_column("perplexity", pa.array(found, pa.float64())))
+        return pa.concat_tables(scored)
 
     kind = StructType([docs.schema[name] for name in others]).add("perplexity", DoubleType())
-    return dealt.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, kind)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:

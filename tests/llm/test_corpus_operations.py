@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -201,6 +202,44 @@ def test_chances_sum_to_one(spark, docs):
     assert np.allclose([r["sum"] for r in sums], 1, atol=1e-4)
 
 
+def plain_perplexity(trusted, text):
+    """Interpolated modified Kneser-Ney over four characters, by dictionaries."""
+    counts = {4: Counter(("   " + t)[i:i + 4] for t in trusted for i in range(len(t)))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+    discounts = {}
+    for order, own in counts.items():
+        n = [sum(count == k for count in own.values()) or 1 for k in range(1, 5)]
+        share = n[0] / (n[0] + 2 * n[1])
+        discounts[order] = [min(max(k - (k + 1) * share * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+    def chance(gram):
+        if not gram:
+            return 2.0**-16
+        same = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return chance(gram[1:])
+        off = {g: discounts[len(gram)][min(n, 3) - 1] for g, n in same.items()}
+        return (same.get(gram, 0) - off.get(gram, 0) + sum(off.values()) * chance(gram[1:])) / sum(same.values())
+
+    return np.exp(-np.mean([np.log(chance(("   " + text)[i:i + 4])) for i in range(len(text))]))
+
+
+def test_perplexity_as_by_plain_counts(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1500)
+    trusted = [text for key, text, *_ in rows if key < 12]
+    wide = docs.select("*", F.col("doc_id").alias("block"), F.lit("x").alias("gram"))
+    scored = language_model.perplexity(wide, language_model.count_grams(docs.where("doc_id < 12")))
+    found = {r["doc_id"]: r for r in scored.collect()}
+    assert len(found) == len(rows) and all(r["block"] == key and r["gram"] == "x" for key, r in found.items())
+    for key, text, *_ in rows:
+        assert found[key]["perplexity"] == (pytest.approx(plain_perplexity(trusted, text), rel=1e-9) if text else None)
+
+
+def test_perplexity_of_an_empty_table(spark, docs):
+    assert language_model.classify_quality(docs.limit(0), docs.select("doc_id")).count() == 0
+
+
 @pytest.mark.parametrize("words", ["река камень облако дерево свет тропа", "ποταμός πέτρα σύννεφο δέντρο φως", "河流 石头 云彩 树木 光明 小路"])
 def test_perplexity_tells_texts_apart_in_every_script(spark, monkeypatch, words):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
