@@ -30,6 +30,8 @@ SHARD_PIECES = 10_000
 #: Texts with more copies than this share of all documents are known to every task, so there are few; likewise windows.
 COMMON_SHARE = 1 / 10_000
 ID_BUCKETS = 1 << 20
+#: Anchors that a task compares with each other before it sends them on.
+ANCHORS_AT_ONCE = 1 << 20
 
 
 def _pieces(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,7 +117,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     copied = checkpointed(ids.join(copies, ["digest", "digest2"]).where("id > first").select("id", "digest").distinct())
     common = {row["digest"]: row["first"] for row in copies.where(F.col("rows") > max(20, ids.count() * COMMON_SHARE)).collect()}
 
+    def met(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        places, keys = (np.concatenate(part) for part in zip(*held, strict=True))
+        order = np.lexsort((keys, places))
+        places, keys = places[order], keys[order]
+        fresh = np.append(True, (np.diff(places) != 0) | (np.diff(keys) != 0))[:len(places)]
+        places, keys = places[fresh], keys[fresh]
+        # The first and last document of an anchor tell other tasks of it; those between are known to repeat, and may go anywhere.
+        same = places[1:] == places[:-1]
+        between = np.zeros(len(places), bool)
+        between[1:-1] = same[:-1] & same[1:]
+        spread = mix(places.view(np.uint64) ^ mix(keys.view(np.uint64))).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.where(between, spread, places)), pa.array(keys), pa.array(places, mask=~between)], ["place", "id", "anchor"])
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             keys, digests, done = batch["id"].to_numpy(), batch["digest"].to_pylist(), 0
             fresh = np.array([common.get(digest, owner) == owner for digest, owner in zip(digests, keys, strict=True)], bool)
@@ -123,13 +139,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 places, starts, _ = _pieces(words, words.hashes(), window)
                 texts = words.text_of[starts] + done
                 done += len(words.first) - 1
-                places, texts = places[fresh[texts]].astype(np.int64), texts[fresh[texts]]
-                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(keys[texts])], ["anchor", "id"])
-
-    found = named.where("id IS NOT NULL").select("id", "digest", "text").mapInArrow(anchors, "anchor bigint, id bigint")
-    found = found.repartition("anchor")
-    repeated = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    suspects = checkpointed(found.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+                held.append((places[fresh[texts]].astype(np.int64), keys[texts[fresh[texts]]]))
+                size += len(held[-1][0])
+                if size >= ANCHORS_AT_ONCE:
+                    yield met(held)
+                    held, size = [], 0
+        if held:
+            yield met(held)
+
+    found = named.where("id IS NOT NULL").select("id", "digest", "text").mapInArrow(anchors, "place bigint, id bigint, anchor bigint")
+    found = found.repartition("place")
+    repeated = found.groupBy("place").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("anchor").alias("known")).where(
+        "low < high OR known > 0").select("place")
+    suspects = checkpointed(found.join(repeated, "place").groupBy("id").agg(F.collect_set(F.coalesce("anchor", "place")).alias("anchors"))
                              .join(copied.join(ids.groupBy("id").count().where("count = 1"), "id"), "id", "left_anti"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
