@@ -183,10 +183,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     suspected = _marked(named.where("id IS NOT NULL"), suspects).join(suspects, "id").select("id", "digest", "text", "anchors")
     cut = stored(suspected.mapInArrow(
         pieces, "id bigint, digest bigint, anchor bigint, piece bigint, start bigint, windows bigint, words array<bigint>"))
-    distinct = cut.groupBy("anchor", "piece", "windows").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.first("words").alias("words"))
+    distinct = stored(cut.groupBy("anchor", "piece", "windows").agg(
+        F.min("id").alias("owner"), F.max("id").alias("last"), F.first("words").alias("words")))
     shards = -(-cut.count() // SHARD_PIECES)
     # At most one anchor for so many pieces.
-    crowded = checkpointed(cut.select("anchor", "piece", "windows").distinct().groupBy("anchor").count().where(F.col("count") > SHARD_PIECES).select("anchor"))
+    crowded = checkpointed(distinct.groupBy("anchor").count().where(F.col("count") > SHARD_PIECES).select("anchor"))
 
     def search(shard: pa.Table) -> pa.Table:
         windows, owners, last = (shard[name].to_numpy() for name in ("windows", "owner", "last"))
