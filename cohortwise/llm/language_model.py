@@ -3,14 +3,16 @@
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing
 over characters as they are, so it serves every script. It is a table that
 grows with the trusted text and never leaves the cluster. Documents are packed
-into blocks. A block asks the table once for each n-gram that it holds, however
-often it occurs, so a common n-gram has no more rows than there are blocks. A
-document is kept if its perplexity is usual for trusted text of its language.
+into blocks where they are read, and trusted keys go to the blocks that hold
+them, so no text moves on its own. A block asks the table once for each n-gram
+that it holds, however often it occurs, so a common n-gram has no more rows
+than there are blocks. A document is kept if its perplexity is usual for
+trusted text of its language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
 from itertools import pairwise
@@ -20,15 +22,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
-from cohortwise.llm.storage import checkpointed
+from cohortwise.llm.storage import checkpointed, stored
 
 #: An n-gram is a number: four UTF-16 units of 16 bits, the first one highest.
 ORDER, UNIT_BITS = 4, 16
 #: The share of a language's trusted documents that the threshold lets pass, and the room above it.
 QUANTILE, ROOM = 0.99, 1.1
-GRAMS_AT_ONCE = 1 << 21
+#: N-grams sorted at once: few enough for a processor's cache, and for memory that the task has already.
+GRAMS_AT_ONCE = 1 << 18
 #: Bytes of text in a block, about, and those that a row counts besides its text.
 BLOCK_BYTES, ROW_BYTES = 1 << 23, 64
 PACKING_LEVEL = 3
@@ -42,6 +45,28 @@ def _grams(text: str) -> Iterator[np.ndarray]:
         yield sum(piece[k:len(piece) - ORDER + 1 + k] << (UNIT_BITS * (ORDER - 1 - k)) for k in range(ORDER))
 
 
+def _merged(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+    return grams[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
+def _tally(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts, sorted, and how often each occurs."""
+    found, held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], [], 0
+    for text in texts:
+        for grams in _grams(text or ""):
+            held.append(grams)
+            size += len(grams)
+            if size >= GRAMS_AT_ONCE:
+                found.append(np.unique(np.concatenate(held), return_counts=True))
+                held, size = [], 0
+    if held:
+        found.append(np.unique(np.concatenate(held), return_counts=True))
+    return _merged(*(np.concatenate(part) for part in zip(*found, strict=True)))
+
+
 def _history(gram: str) -> Column:
     return F.shiftrightunsigned(gram, UNIT_BITS)
 
@@ -53,22 +78,9 @@ def _last(gram: str, units: int) -> Column:
 def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``gram`` and ``n``: how often each n-gram of the highest order occurs in ``docs``."""
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        seen, count = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count, pa.int64())], ["gram", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            for body in batch["text"]:
-                for grams in _grams(body.as_py() or ""):
-                    held.append(grams)
-                    size += len(grams)
-                    if size >= GRAMS_AT_ONCE:
-                        yield tally(held)
-                        held, size = [], 0
-        if held:
-            yield tally(held)
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in _tally(body.as_py() for body in batch["text"])], ["gram", "n"])
 
     return docs.select(F.col(text).alias("text")).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -104,10 +116,11 @@ def smooth(grams: DataFrame, asked: DataFrame) -> DataFrame:
     return chances
 
 
-def _packed(docs: DataFrame, text: str) -> DataFrame:
+def _packed(docs: DataFrame, text: str, key: str | None = None) -> DataFrame:
     """``docs`` as compressed ``content`` of about BLOCK_BYTES of text; ``block`` is a hash of it.
 
-    So texts move through the cluster once, at a fraction of their size. Equal
+    ``grams`` lists a block's distinct n-grams, and ``keys`` its keys if ``key`` is given.
+    So texts move through the cluster at a fraction of their size. Equal
     blocks share a name, and a task that runs again names its blocks alike.
     """
 
@@ -117,8 +130,12 @@ def _packed(docs: DataFrame, text: str) -> DataFrame:
             for part in held:
                 stream.write_batch(part)
         content = pa.Codec("zstd", compression_level=PACKING_LEVEL).compress(sink.getvalue(), asbytes=True)
-        name = int.from_bytes(blake2b(content, digest_size=8).digest(), "little", signed=True)
-        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([content])], ["block", "content"])
+        block = int.from_bytes(blake2b(content, digest_size=8).digest(), "little", signed=True)
+        lists = {"grams": pa.array(_tally(body.as_py() for part in held for body in part[text])[0])}
+        if key:
+            lists["keys"] = pa.concat_arrays([part[key] for part in held])
+        columns = {name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for name, values in lists.items()}
+        return pa.RecordBatch.from_pydict({"block": pa.array([block]), "content": pa.array([content]), **columns})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last, done = [], 0, 0
@@ -139,7 +156,8 @@ def _packed(docs: DataFrame, text: str) -> DataFrame:
         if held:
             yield packed(held)
 
-    return docs.mapInArrow(pack, "block bigint, content binary")
+    kind = StructType().add("block", LongType()).add("content", BinaryType()).add("grams", ArrayType(LongType()))
+    return stored(docs.mapInArrow(pack, kind.add("keys", ArrayType(docs.schema[key].dataType)) if key else kind))
 
 
 def _unpacked(block: pa.Table) -> Iterator[pa.Table]:
@@ -147,24 +165,34 @@ def _unpacked(block: pa.Table) -> Iterator[pa.Table]:
         yield pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(content.as_buffer()), "zstd")).read_all()
 
 
+def _grams_of(blocks: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+    """As ``count_grams``, for the documents in ``blocks`` whose key is among the distinct ``keys``."""
+
+    def count(block: pa.Table, chosen: pa.Table) -> pa.Table:
+        parts = _unpacked(block) if len(chosen) else []
+        wanted = chosen["key"].combine_chunks()
+        tally = _tally(body.as_py() for part in parts for body in part[text].filter(pc.is_in(part[key], value_set=wanted)))
+        return pa.table(dict(zip(("gram", "n"), tally, strict=True)))
+
+    chosen = blocks.select("block", F.explode("keys").alias("key")).distinct().join(keys.select(F.col(key).alias("key")), "key").select(F.col("block").alias("holder"), "key")
+    counted = blocks.select("block", "content").groupBy("block").cogroup(chosen.groupBy("holder")).applyInArrow(count, "gram bigint, n bigint")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
+
+
 def perplexity(docs: DataFrame, grams: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the perplexity of each text for each character instead of the text; NULL if it has none.
 
     ``grams`` are the counted n-grams of trusted text.
     """
-    others = [name for name in docs.columns if name != text]
-    held = checkpointed(count_grams(docs, text).select("gram"))
-    chances = checkpointed(smooth(grams, held).select("gram", F.log("chance").alias("chance")))
-    # Both uses below read the same shuffled blocks.
-    blocks = _packed(docs, text).repartition("block")
+    return _scored(_packed(docs, text), docs.schema, grams, text)
 
-    def ask(block: pa.Table) -> pa.Table:
-        held = [grams for part in _unpacked(block) for body in part[text] for grams in _grams(body.as_py() or "")]
-        distinct = np.unique(np.concatenate([np.empty(0, np.int64), *held]))
-        return pa.table({"block": pa.array(np.full(len(distinct), block["block"][0].as_py())), "gram": distinct})
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, gram bigint")
-    answers = asked.join(chances, "gram").select("block", "gram", "chance")
+def _scored(blocks: DataFrame, schema: StructType, grams: DataFrame, text: str) -> DataFrame:
+    """``perplexity`` of the documents in ``blocks``, which have this schema."""
+    others = [name for name in schema.names if name != text]
+    asked = blocks.select("block", F.explode("grams").alias("gram"))
+    chances = checkpointed(smooth(grams, checkpointed(asked.select("gram").distinct())).select("gram", F.log("chance").alias("chance")))
+    answers = asked.join(chances, "gram").select(F.col("block").alias("asker"), "gram", "chance")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         known, chances = answers["gram"].to_numpy(), answers["chance"].to_numpy()
@@ -175,13 +203,14 @@ def perplexity(docs: DataFrame, grams: DataFrame, text: str = "text") -> DataFra
             found = []
             for body in part[text]:
                 body = body.as_py() or ""
-                total = sum(float(chances[np.searchsorted(known, grams)].sum()) for grams in _grams(body))
+                # Sorted n-grams are found faster, as neighbours lie close to each other.
+                total = sum(float(chances[np.searchsorted(known, np.sort(grams))].sum()) for grams in _grams(body))
                 found.append(float(np.exp(-total / len(body))) if body else None)
             scored.append(part.select(others).append_column("perplexity", pa.array(found, pa.float64())))
         return pa.concat_tables(scored)
 
-    kind = StructType([docs.schema[name] for name in others]).add("perplexity", DoubleType())
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
+    kind = StructType([schema[name] for name in others]).add("perplexity", DoubleType())
+    return blocks.select("block", "content").groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, kind)
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -192,8 +221,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     document without text isn't kept. Without trusted documents, all others are.
     """
     good = trusted.select(key).where(F.col(key).isNotNull()).distinct()
-    grams = checkpointed(count_grams(docs.select(key, text).join(good, key, "left_semi"), text))
-    scored = checkpointed(perplexity(docs.select(key, language, text), grams, text))
+    judged = docs.select(key, language, text)
+    blocks = _packed(judged, text, key)
+    scored = checkpointed(_scored(blocks, judged.schema, checkpointed(_grams_of(blocks, good, key, text)), text))
     known = scored.join(good, key, "left_semi")
     usual = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000)) * ROOM
     # One row for each language, and a single one.
