@@ -133,7 +133,7 @@ class Vocabulary:
 
 
 def encode_texts(text: Column, vocabulary: Vocabulary) -> Column:
-    """The codes of each text, which decode to it again.
+    """The codes of each text, which decode to it again, but for the mark "▁", which becomes a blank.
 
     They are those of the vocabulary's own encoder, for vocabularies that
     leave texts unchanged. NULL for NULL, and none for an empty text.
