@@ -12,18 +12,22 @@ code table is joined to the rows:
    cut joins the code table on ``(system, length, head)``; a wildcard code
    then also has to pass ``value LIKE pattern``. So ``J44`` is an equi-join
    hit on ``(ICD10CA, 3, 'J44')`` and ``J4_0`` is a hit on
-   ``(ICD10CA, 2, 'J4')`` plus ``LIKE 'J4_0%'``. Exact codes join on the
-   value itself.
+   ``(ICD10CA, 2, 'J4')`` plus ``LIKE 'J4_0%'``.
 3. The code table is broadcast when its size is under a checked bound, so
    the rows are never shuffled for the join, and a hot code (say, one that
    matches a third of all slots) costs no more than any other.
-4. A row can hit the same cohort through several slots or codes. Hits are
+4. A stay can hit the same cohort through several slots or codes. Hits are
    reduced to one per ``(row, cohort)``; since all hits of a row come from
    the same task, the partial aggregation before the shuffle already removes
-   every duplicate, and only final output rows cross the network.
+   every duplicate, and only final output rows cross the network. Callers
+   that reduce the hits themselves leave this step out.
 
 Rows need a unique row id for step 4. ``with_row_id`` adds one after the
 rows' own filters, which therefore still reach the scan.
+
+Claims have few slots and exact codes, so they take a shorter way: each slot
+looks up the list of its value's cohorts, and a claim's lists are merged in
+place. Nothing is shuffled or held in memory but the code table.
 """
 
 from __future__ import annotations
@@ -124,9 +128,9 @@ def _lengths_for(system: Column, lengths: dict[str, list[int]]) -> Column:
 
 
 def prefix_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
-                slots: Mapping[str, Sequence[str]] = PREFIX_SLOTS) -> DataFrame:
+                slots: Mapping[str, Sequence[str]] = PREFIX_SLOTS, once: bool = True) -> DataFrame:
     """One row ``(cohort_id, keep...)`` per row and cohort where some slot
-    starts with one of the cohort's codes.
+    starts with one of the cohort's codes; without ``once``, one for each slot and code that does.
 
     ``rows`` must carry ``_row_id``, the slot columns and ``keep``;
     ``table`` comes from :func:`prefix_code_table`.
@@ -144,6 +148,8 @@ def prefix_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
                       on=["code_system", "head_length", "head"])
     matched = joined.filter(F.col("pattern").isNull() | F.like(F.col("value"), F.col("pattern")))
     out = list(dict.fromkeys(["cohort_id", *keep]))
+    if not once:
+        return matched.select(*out)
     return matched.select(ROW_ID, *out).dropDuplicates([ROW_ID, "cohort_id"]).select(*out)
 
 
@@ -151,28 +157,31 @@ def exact_hits(rows: DataFrame, table: DataFrame, *, keep: Sequence[str],
                slots: Mapping[str, Sequence[str]] = EXACT_SLOTS) -> DataFrame:
     """One row ``(cohort_id, keep...)`` per row and cohort where some slot
     equals one of the cohort's codes; ``table`` comes from :func:`exact_code_table`."""
-    carry = list(dict.fromkeys([ROW_ID, *keep]))
-    values = slot_values(rows, slots, carry)
-    joined = values.join(broadcast_if_small(table), on=["code_system", "value"])
-    out = list(dict.fromkeys(["cohort_id", *keep]))
-    return joined.select(ROW_ID, *out).dropDuplicates([ROW_ID, "cohort_id"]).select(*out)
+    lists = broadcast_if_small(table.groupBy("code_system", "value").agg(F.collect_list(F.struct("cohort_id")).alias("cohorts")))
+    cells = [(system, slot) for system, names in slots.items() for slot in names]
+    found = rows.select(*dict.fromkeys([*keep, *[slot for _, slot in cells]]))
+    for at, (system, slot) in enumerate(cells):
+        own = lists.filter(F.col("code_system") == F.lit(system)).select(F.col("value").alias(f"_value_{at}"), F.col("cohorts").alias(f"_cohorts_{at}"))
+        found = found.join(own, F.col(slot) == F.col(f"_value_{at}"), "left")
+    merged = F.array_distinct(F.flatten(F.array_compact(F.array(*[f"_cohorts_{at}" for at in range(len(cells))]))))
+    return found.select(*keep, F.inline(merged)).select("cohort_id", *keep)
 
 
 def cohort_matches_discharges(stays: DataFrame, codes: DataFrame,
-                              keep: Sequence[str] = (S.STAY_ID, S.PATIENT_KEY)) -> DataFrame:
+                              keep: Sequence[str] = (S.STAY_ID, S.PATIENT_KEY), *, once: bool = True) -> DataFrame:
     """One row per cohort and stay of a valid patient matching the cohort's
     ICD-10-CA or CCI prefixes; columns ``cohort_id`` and ``keep``.
 
     Repeated source rows give repeated output rows; several hits of one row
-    within a cohort give one.
+    within a cohort give one. Without ``once`` they may give several, which
+    saves a shuffle where repeats don't matter.
     """
     rows = with_row_id(stays.filter(valid_patient_predicate()))
-    return prefix_hits(rows, prefix_code_table(codes), keep=keep)
+    return prefix_hits(rows, prefix_code_table(codes), keep=keep, once=once)
 
 
 def cohort_matches_claims(claims: DataFrame, codes: DataFrame,
                           keep: Sequence[str] = (S.CLAIM_ID, S.PATIENT_KEY)) -> DataFrame:
     """One row per cohort and claim of a valid patient with a diagnosis slot
     equal to one of the cohort's ICD-9 codes; columns ``cohort_id`` and ``keep``."""
-    rows = with_row_id(claims.filter(valid_patient_predicate()))
-    return exact_hits(rows, exact_code_table(codes), keep=keep)
+    return exact_hits(claims.filter(valid_patient_predicate()), exact_code_table(codes), keep=keep)

@@ -60,3 +60,8 @@ def assert_same_rows(df, sql: str, data_dir: str, extra_views: dict[str, str] |
             f"rows differ: spark {len(s_rows)} vs sql {len(d_rows)}\n"
             f"only in spark: {only_s}\nonly in sql: {only_d}")
     return len(s_rows)
+
+
+def shuffled_by(df):
+    """The lines of the plan of ``df`` that shuffle rows by columns."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from cohortwise import schemas as S
 from cohortwise.operators.cohort_match import cohort_matches_claims, cohort_matches_discharges
+from compare import shuffled_by
 from fixtures import source_schema
 
 TS = dt.datetime(2021, 1, 4, tzinfo=dt.timezone.utc)
@@ -99,3 +100,9 @@ def test_claim_matches_equal_brute_force(spark, small_dir, claims, codes):
                 expected[(cid, i % 3, key)] += 1
     got = Counter(tuple(r) for r in cohort_matches_claims(df, build_codes(spark, codes)).collect())
     assert got == expected
+
+
+def test_claims_are_matched_without_shuffling_them(spark, small_dir):
+    claims = spark.read.parquet(f"{small_dir}/claims.parquet")
+    found = cohort_matches_claims(claims, build_codes(spark, [(1, S.ICD9, "493")]))
+    assert all("value" in line for line in shuffled_by(found))
