@@ -32,7 +32,7 @@ def cohort_cases(stays: DataFrame, claims: DataFrame, codes: DataFrame, within_d
     another one precedes by at most ``within_days``. Claims of one day count as
     one. ``case_source`` is ``stay`` if a stay began that day, else ``claims``.
     """
-    admitted = cohort_matches_discharges(stays, codes, keep=(S.PATIENT_KEY, S.ADMISSION_DATE))
+    admitted = cohort_matches_discharges(stays, codes, keep=(S.PATIENT_KEY, S.ADMISSION_DATE), once=False)
     by_stay = admitted.groupBy(COHORT_PATIENT).agg(F.min(S.ADMISSION_DATE).alias("stay_date"))
     served = cohort_matches_claims(claims, codes, keep=(S.PATIENT_KEY, S.SERVICE_DATE)).filter(F.col(S.SERVICE_DATE).isNotNull()).distinct()
     last = F.lag(S.SERVICE_DATE).over(Window.partitionBy(COHORT_PATIENT).orderBy(S.SERVICE_DATE))
@@ -50,7 +50,7 @@ def cohort_comorbidities(stays: DataFrame, claims: DataFrame, codes: DataFrame)
     A diagnosis group is a code's first three characters. ``ratio`` divides the
     share of members with the group by that of all patients with it.
     """
-    members = cohort_matches_discharges(stays, codes, keep=(S.PATIENT_KEY,)).unionByName(
+    members = cohort_matches_discharges(stays, codes, keep=(S.PATIENT_KEY,), once=False).unionByName(
         cohort_matches_claims(claims, codes, keep=(S.PATIENT_KEY,))).distinct()
     valid = stays.filter(valid_patient_predicate())
     patients = valid.select(S.PATIENT_KEY).distinct()
@@ -71,23 +71,36 @@ def cohort_patient_counts(stays: DataFrame, claims: DataFrame, codes: DataFrame)
     ``by_month``, ``by_gender`` and ``by_age`` say whether a row is for one value
     of the column, which may be NULL, or for all. An age group spans ten years
     and is named by its first.
+
+    A patient's records are brought together once and read in three orders. Any
+    choice of columns begins one of them, so the first record of each value
+    follows another value and is the one that counts.
     """
-    columns = ["month", "gender", "age_group"]
+    columns = {"month": "by_month", "gender": "by_gender", "age_group": "by_age"}
 
     def described(found: DataFrame, date: str, gender: str, age) -> DataFrame:
         return found.select(*COHORT_PATIENT, F.trunc(date, "MM").alias("month"), F.col(gender).alias("gender"),
                             (F.floor(age / 10) * 10).cast("int").alias("age_group"))
 
-    admitted = cohort_matches_discharges(stays, codes, keep=(S.PATIENT_KEY, S.ADMISSION_DATE, "gender", S.AGE_YEAR))
+    admitted = cohort_matches_discharges(stays, codes, keep=(S.PATIENT_KEY, S.ADMISSION_DATE, "gender", S.AGE_YEAR), once=False)
     served = cohort_matches_claims(claims, codes, keep=(S.PATIENT_KEY, S.SERVICE_DATE, "clnt_gndr", S.BIRTH_YEAR))
-    # A patient is counted once however many records fall together, so repeats go first.
     seen = described(admitted, S.ADMISSION_DATE, "gender", F.col(S.AGE_YEAR)).unionByName(
-        described(served, S.SERVICE_DATE, "clnt_gndr", F.year(S.SERVICE_DATE) - F.col(S.BIRTH_YEAR))).distinct()
-    sets = [[COHORT, *[name for at, name in enumerate(columns) if subset >> at & 1]] for subset in range(8)]
-    counted = seen.groupingSets(sets, COHORT, *columns).agg(
-        *[(F.grouping(name) == 0).alias(flag) for name, flag in zip(columns, ("by_month", "by_gender", "by_age"), strict=True)],
-        F.count_distinct(S.PATIENT_KEY).alias("patient_count"))
-    return counted.select(F.col(COHORT).cast("bigint").alias(COHORT), "by_month", "by_gender", "by_age", *columns, "patient_count")
+        described(served, S.SERVICE_DATE, "clnt_gndr", F.year(S.SERVICE_DATE) - F.col(S.BIRTH_YEAR))).repartition(*COHORT_PATIENT).distinct()
+    rows = []
+    # Sorting is faster with the patient first, as it has the most values.
+    for shortest, order in ((0, ["month", "age_group", "gender"]), (1, ["gender", "month"]), (1, ["age_group", "gender"])):
+        before = f"before_by_{order[0]}"
+        seen = seen.withColumn(before, F.lag(F.struct(*order)).over(Window.partitionBy(S.PATIENT_KEY, COHORT).orderBy(*order)))
+        for length in range(shortest, len(order) + 1):
+            chosen = order[:length]
+            first = F.col(before).isNull()
+            for name in chosen:
+                first = first | ~F.col(name).eqNullSafe(F.col(f"{before}.{name}"))
+            rows.append(F.struct(first.alias("first"), *[F.lit(name in chosen).alias(flag) for name, flag in columns.items()],
+                                 *[F.when(F.lit(name in chosen), F.col(name)).alias(name) for name in columns]))
+    counted = seen.select(COHORT, F.inline(F.array(*rows))).filter("first").groupBy(COHORT, *columns.values(), *columns).agg(
+        F.count(F.lit(1)).alias("patient_count"))
+    return counted.withColumn(COHORT, F.col(COHORT).cast("bigint"))
 
 
 def _numbered(patients: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 from collections import Counter
+from itertools import product
 
 from cohortwise import schemas as S
+from cohortwise.jobs import cohorts
 from cohortwise.jobs import studies as jobs
 from cohortwise.plans import episodes, studies
 from cohortwise.streaming.census_stream import daily_census, days_in_hospital, stream_hospital_census
-from compare import duckdb_rows
+from compare import duckdb_rows, shuffled_by
 from fixtures import D, claim_frame, source_schema, stay_frame
 
 
@@ -82,3 +84,19 @@ def test_two_claims_within_a_year_make_a_case(spark, small_dir):
     stays = stays_of(spark, small_dir, (3, 5, 6, {"diag_code_1": "J450"}))
     found = {row[S.PATIENT_KEY]: (row["case_date"], row["case_source"]) for row in studies.cohort_cases(stays, claims, codes).collect()}
     assert found == {2: (day + dt.timedelta(365), "claims"), 3: (D(2021, 1, 5), "stay"), 4: (day + dt.timedelta(500), "claims")}
+
+
+def test_patients_are_counted_for_each_choice_of_columns(spark, small_dir):
+    asthma = {"diag_code_1": "J450", "diag_code_2": "J451"}
+    people = [(1, 1, 30, "F"), (1, 1, 30, "F"), (1, 2, 30, "M"), (1, 3, 41, "F"), (1, 1, 41, None), (2, 1, None, "F"), (2, 2, 30, "F"), (2, 1, 30, "F")]
+    rows = [(at, key, age, D(2021, month, 5), D(2021, month, 6), asthma | {"gender": gender}) for at, (key, month, age, gender) in enumerate(people)]
+    claims = claim_frame(spark, source_schema(spark, small_dir, S.CLAIMS), []).limit(0)
+    codes = spark.createDataFrame([(1, "ICD10CA", "J45")], "cohort_id long, code_system string, code string")
+    counted = studies.cohort_patient_counts(stay_frame(spark, source_schema(spark, small_dir, S.DISCHARGES), rows), claims, codes)
+    assert sum(S.PATIENT_KEY in line for line in shuffled_by(counted)) == 1
+    expected = {}
+    for key, month, age, gender in people:
+        values = (D(2021, month, 1), gender, None if age is None else age // 10 * 10)
+        for chosen in product([True, False], repeat=3):
+            expected.setdefault((*chosen, *[value if one else None for value, one in zip(values, chosen, strict=True)]), set()).add(key)
+    assert {tuple(row)[1:7]: row["patient_count"] for row in counted.collect()} == {row: len(keys) for row, keys in expected.items()}
