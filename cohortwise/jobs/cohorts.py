@@ -83,17 +83,20 @@ def cohort_patient_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who appears under each cohort's codes: counts of stays and claims, first and last date."""
     codes = read_table(spark, data_dir, "cohort_codes")
     stays = cohort_match.cohort_matches_discharges(
-        read_table(spark, data_dir, S.DISCHARGES), codes, keep=(S.PATIENT_KEY, S.STAY_ID, S.ADMISSION_DATE))
+        read_table(spark, data_dir, S.DISCHARGES), codes, keep=(S.PATIENT_KEY, S.STAY_ID, S.ADMISSION_DATE), once=False)
     claims = cohort_match.cohort_matches_claims(
         read_table(spark, data_dir, S.CLAIMS), codes, keep=(S.PATIENT_KEY, S.CLAIM_ID, S.SERVICE_DATE))
     found = stays.toDF("cohort_id", S.PATIENT_KEY, "record_id", "on_date").withColumn("is_stay", F.lit(True)).unionByName(
         claims.toDF("cohort_id", S.PATIENT_KEY, "record_id", "on_date").withColumn("is_stay", F.lit(False)))
+    # Both steps below group by patient, so one shuffle serves them.
+    by_patient = found.repartition("cohort_id", S.PATIENT_KEY)
     # A record loaded twice counts once.
-    records = found.groupBy("cohort_id", S.PATIENT_KEY, "is_stay", "record_id").agg(
+    records = by_patient.groupBy("cohort_id", S.PATIENT_KEY, "is_stay", "record_id").agg(
         F.min("on_date").alias("first_date"), F.max("on_date").alias("last_date"))
-    return records.groupBy(F.col("cohort_id").cast("bigint"), S.PATIENT_KEY).agg(
+    patients = records.groupBy("cohort_id", S.PATIENT_KEY).agg(
         F.count_if("is_stay").alias("stay_count"), F.count_if(~F.col("is_stay")).alias("claim_count"),
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    return patients.withColumn("cohort_id", F.col("cohort_id").cast("bigint"))
 
 
 def code_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,7 @@ def test_patients_are_counted_for_each_choice_of_columns(spark, small_dir):
         for chosen in product([True, False], repeat=3):
             expected.setdefault((*chosen, *[value if one else None for value, one in zip(values, chosen, strict=True)]), set()).add(key)
     assert {tuple(row)[1:7]: row["patient_count"] for row in counted.collect()} == {row: len(keys) for row, keys in expected.items()}
+
+
+def test_registry_shuffles_records_once(spark, small_dir):
+    assert sum(S.PATIENT_KEY in line or "_row_id" in line for line in shuffled_by(cohorts.cohort_patient_registry(spark, small_dir))) == 1
