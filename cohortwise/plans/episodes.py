@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from cohortwise import schemas as S
 from cohortwise.functions.codes import prefix_match
 from cohortwise.operators.filters import valid_patient_predicate
+from cohortwise.operators.projection import quoted
 
 EPISODE_START, EPISODE_END = "episode_start", "episode_end"
+DIGEST_TYPE = "struct<part_0: bigint, part_1: bigint>"
 EPISODE_KEY = [S.PATIENT_KEY, EPISODE_START]
 
 
@@ -59,6 +61,13 @@ def _with_next_start(episodes: DataFrame) -> DataFrame:
     return episodes.withColumn("next_start", F.lead(EPISODE_START).over(following))
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """128 bits that are the same for rows that are equal in every column, NULLs included."""
+    names = [quoted(name) for name in df.columns]
+    cells = [*[F.isnull(name) for name in names], *names]
+    return F.struct(*[F.xxhash64(F.lit(part), *cells).alias(f"part_{part}") for part in range(2)])
+
+
 def episode_claims(stays: DataFrame, claims: DataFrame) -> DataFrame:
     """What was billed during each episode, and when care after it began.
 
@@ -69,20 +78,24 @@ def episode_claims(stays: DataFrame, claims: DataFrame) -> DataFrame:
 
     Episodes don't overlap, so a claim belongs to the last one that began by
     its date, during it or after it. Episodes and claims are put into one table
-    and read in date order per patient, which needs no join on a range.
+    and read in date order per patient, which needs no join on a range. Equal
+    claims stand next to each other there, by a digest of their columns, so the
+    columns themselves are neither shuffled nor kept in memory.
     """
     episodes = _with_next_start(care_episodes(stays)).select(
         S.PATIENT_KEY, F.col(EPISODE_START).alias("on_date"), F.struct(EPISODE_START, EPISODE_END).alias("episode"),
-        F.lit(None).cast("decimal(20,2)").alias("amount"))
+        F.lit(None).cast("decimal(20,2)").alias("amount"), F.lit(None).cast(DIGEST_TYPE).alias("digest"))
     amount = F.col("pmepd_amt")
     usable = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < float("inf"))
     cents = F.when(usable, F.round(amount, 2)).otherwise(F.lit(0))
-    billed = claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull()).dropDuplicates().select(
+    billed = claims.filter(valid_patient_predicate() & F.col(S.SERVICE_DATE).isNotNull()).select(
         S.PATIENT_KEY, F.col(S.SERVICE_DATE).alias("on_date"), F.lit(None).cast(episodes.schema["episode"].dataType).alias("episode"),
-        cents.cast("decimal(20,2)").alias("amount"))
+        cents.cast("decimal(20,2)").alias("amount"), _row_digest(claims).alias("digest"))
     # On its first day, an episode comes before the claims.
-    in_order = Window.partitionBy(S.PATIENT_KEY).orderBy("on_date", F.col("episode").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = episodes.unionByName(billed).withColumn("own", F.last("episode", ignorenulls=True).over(in_order)).filter("own IS NOT NULL")
+    in_order = Window.partitionBy(S.PATIENT_KEY).orderBy("on_date", F.col("episode").isNull(), "digest")
+    own = F.last("episode", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    repeats = F.coalesce(F.col("digest") == F.lag("digest").over(in_order), F.lit(False))
+    placed = episodes.unionByName(billed).withColumns({"own": own, "repeats": repeats}).filter("own IS NOT NULL AND NOT repeats")
     inside = F.col("amount").isNotNull() & (F.col("on_date") <= F.col(f"own.{EPISODE_END}"))
     after = F.col("amount").isNotNull() & (F.col("on_date") > F.col(f"own.{EPISODE_END}"))
     return placed.groupBy(S.PATIENT_KEY, "own").agg(

@@ -104,3 +104,13 @@ def test_patients_are_counted_for_each_choice_of_columns(spark, small_dir):
 
 def test_registry_shuffles_records_once(spark, small_dir):
     assert sum(S.PATIENT_KEY in line or "_row_id" in line for line in shuffled_by(cohorts.cohort_patient_registry(spark, small_dir))) == 1
+
+
+def test_only_claims_equal_in_every_column_count_once(spark, small_dir):
+    table = stays_of(spark, small_dir, (1, 5, 10))
+    day = D(2021, 1, 6)
+    rows = [(1, 1, 1990, day, "493", None, None), (1, 1, 1990, day, None, "493", None), (1, 1, 1990, day, None, None, "493"), (2, 1, 1990, day, None, None, None)]
+    claims = claim_frame(spark, source_schema(spark, small_dir, S.CLAIMS), rows)
+    found = episodes.episode_claims(table, claims.unionByName(claims))
+    assert not any(S.CLAIM_ID in line for line in shuffled_by(found))
+    assert [row["claim_count"] for row in found.collect()] == [4]
