@@ -114,3 +114,11 @@ def test_only_claims_equal_in_every_column_count_once(spark, small_dir):
     found = episodes.episode_claims(table, claims.unionByName(claims))
     assert not any(S.CLAIM_ID in line for line in shuffled_by(found))
     assert [row["claim_count"] for row in found.collect()] == [4]
+
+
+def test_census_stream_writes_a_row_for_each_stay(spark, small_dir, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    stays_of(spark, small_dir, (1, 1, 31), (2, 5, 25), (2, 7, 7)).write.parquet(landing)
+    stream_hospital_census(spark, landing, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert spark.read.parquet(out).count() == 2
+    assert daily_census(spark.read.parquet(out)).count() == 30
