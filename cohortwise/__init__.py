@@ -1,6 +1,6 @@
 """Cohort extraction from hospital stay and physician claim tables on Spark."""
 
-__version__ = "0.1.2"
+__version__ = "0.1.3"
 
 from cohortwise.functions.ages import AgeBand, age_at_service, parse_age_filter
 from cohortwise.functions.codes import normalize_cci, normalize_icd, prefix_match
