@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import LongType, StringType, StructType
 
 from cohortwise.llm.word_arrays import Words, chunks
 
@@ -251,15 +252,20 @@ def train_random_field(docs: DataFrame, text: str = "text", texts: int = TRAININ
     return fit(np.array(found, np.int64).reshape(-1, 5, EXAMPLE_WORDS))
 
 
-def find_secrets(text: Column, field: RandomField) -> Column:
+def find_secrets(text: Column, field: RandomField, masked: bool = False) -> Column:
     """A struct for each text: n_assign, n_access, n_hex, base_sha256 and spans.
 
     ``spans`` lists ``kind:start:end`` in characters, the end exclusive, by
     start. ``base_sha256`` is the digest of such a list of the patterns' finds
     alone. A tagged stretch counts unless it touches one of those. A NULL text
     is as an empty one.
+
+    With ``masked``, that field holds what ``redact`` makes of the text, NULL
+    if there is no span. The text then goes through Python once, not twice.
     """
-    kind = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    kind = StructType().add("n_assign", LongType()).add("n_access", LongType()).add("n_hex", LongType()).add("base_sha256", StringType()).add("spans", StringType())
+    if masked:
+        kind = kind.add("masked", StringType())
 
     def scan(texts: pa.Array) -> Iterator[dict]:
         done = 0
@@ -286,32 +292,33 @@ def find_secrets(text: Column, field: RandomField) -> Column:
                         added.append((start, end, 3))
                     at += 1
                 offset += len(body.encode())
-                yield {"n_assign": sum(k == 0 for *_, k in base), "n_access": sum(k == 1 for *_, k in base),
-                       "n_hex": sum(k == 2 for *_, k in base), "base_sha256": hashlib.sha256(span_list(base).encode()).hexdigest(),
-                       "spans": span_list(sorted(base + added, key=lambda span: (span[0], span[2])))}
+                spans = span_list(sorted(base + added, key=lambda span: (span[0], span[2])))
+                found = {"n_assign": sum(k == 0 for *_, k in base), "n_access": sum(k == 1 for *_, k in base),
+                         "n_hex": sum(k == 2 for *_, k in base), "base_sha256": hashlib.sha256(span_list(base).encode()).hexdigest(),
+                         "spans": spans}
+                yield found | {"masked": _redacted(body, spans) if spans else None} if masked else found
 
     @F.arrow_udf(kind)
     def secrets(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield pa.array(list(scan(texts)), pa.struct([("n_assign", pa.int64()), ("n_access", pa.int64()), ("n_hex", pa.int64()),
-                                                         ("base_sha256", pa.string()), ("spans", pa.string())]))
+            yield pa.array(list(scan(texts)), to_arrow_type(kind))
 
     # Spark would run it again for each use of its result.
     return secrets.asNondeterministic()(text)
 
 
+def _redacted(text: str, spans: str) -> str:
+    parts, done = [], 0
+    for _, start, end in (span.split(":") for span in spans.split(",")):
+        if int(start) >= done:
+            parts += [text[done:int(start)], MASK]
+        done = max(done, int(end))
+    return "".join([*parts, text[done:]])
+
+
 @F.arrow_udf(StringType())
 def redact(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text with its spans, as ``find_secrets`` lists them, replaced by ``MASK``; touching ones by one."""
     for texts, spans in columns:
-        found = []
-        for text, listed in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            if text and listed:
-                parts, done = [], 0
-                for _, start, end in (span.split(":") for span in listed.split(",")):
-                    if int(start) >= done:
-                        parts += [text[done:int(start)], MASK]
-                    done = max(done, int(end))
-                text = "".join([*parts, text[done:]])
-            found.append(text)
-        yield pa.array(found, pa.string())
+        yield pa.array([_redacted(text, listed) if text and listed else text
+                        for text, listed in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())

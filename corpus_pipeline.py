@@ -48,9 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
     field = secret_scan.train_random_field(docs)
-    found = docs.select(F.struct("*").alias("row"), secret_scan.find_secrets(F.col("text"), field)["spans"].alias("spans"))
-    masked = found.withColumn("masked", secret_scan.redact("row.text", "spans"))
-    return _with_changes(masked, docs, text=F.col("masked"), n_chars=F.when(F.col("spans") == "", F.col("row.n_chars")).otherwise(F.length("masked")))
+    found = docs.select(F.struct("*").alias("row"), secret_scan.find_secrets(F.col("text"), field, masked=True)["masked"].alias("masked"))
+    return _with_changes(found, docs, text=F.coalesce("masked", "row.text"), n_chars=F.coalesce(F.length("masked"), "row.n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -164,6 +164,11 @@ def test_secrets_found_and_masked(spark):
     assert secret not in found[0]["masked"]
     assert [r["f"]["spans"] for r in found[-3:]] == ["", "", ""] and found[-2]["masked"] is None
 
+    changed = corpus_pipeline.mask_secrets(spark, docs.withColumn("n_chars", F.length("text")), "")
+    assert changed._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in changed.orderBy("doc_id").collect()] == [
+        (r["doc_id"], r["masked"], None if r["masked"] is None else len(r["masked"])) for r in found]
+
 
 def test_best_tags_equal_those_of_every_path():
     random = np.random.default_rng(2)
