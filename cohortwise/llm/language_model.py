@@ -3,8 +3,8 @@
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing
 over characters as they are, so it serves every script. It is a table that
 grows with the trusted text and never leaves the cluster. Documents are packed
-into blocks where they are read, and trusted keys go to the blocks that hold
-them, so no text moves on its own. A block asks the table once for each n-gram
+into blocks where they are read, and the places of trusted documents go to the
+blocks that hold them, so texts move once, when they are scored. A block asks the table once for each n-gram
 that it holds, however often it occurs, so a common n-gram has no more rows
 than there are blocks. A document is kept if its perplexity is usual for
 trusted text of its language.
@@ -35,6 +35,8 @@ GRAMS_AT_ONCE = 1 << 18
 #: Bytes of text in a block, about, and those that a row counts besides its text.
 BLOCK_BYTES, ROW_BYTES = 1 << 23, 64
 PACKING_LEVEL = 3
+#: The most places of documents in their blocks, four bytes each, that are sent to every task.
+MAX_BROADCAST_PLACES = 1 << 24
 
 
 def _grams(text: str) -> Iterator[np.ndarray]:
@@ -160,23 +162,27 @@ def _packed(docs: DataFrame, text: str, key: str | None = None) -> DataFrame:
     return stored(docs.mapInArrow(pack, kind.add("keys", ArrayType(docs.schema[key].dataType)) if key else kind))
 
 
-def _unpacked(block: pa.Table) -> Iterator[pa.Table]:
-    for content in block["content"]:
-        yield pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(content.as_buffer()), "zstd")).read_all()
+def _unpacked(content: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(content.as_buffer()), "zstd")).read_all()
 
 
 def _grams_of(blocks: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
-    """As ``count_grams``, for the documents in ``blocks`` whose key is among the distinct ``keys``."""
+    """As ``count_grams``, for the documents in ``blocks`` whose key is among the distinct ``keys``.
 
-    def count(block: pa.Table, chosen: pa.Table) -> pa.Table:
-        parts = _unpacked(block) if len(chosen) else []
-        wanted = chosen["key"].combine_chunks()
-        tally = _tally(body.as_py() for part in parts for body in part[text].filter(pc.is_in(part[key], value_set=wanted)))
-        return pa.table(dict(zip(("gram", "n"), tally, strict=True)))
+    Their places go to the blocks, so texts are read where they are stored.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, places in zip(batch["content"], batch["places"], strict=True):
+                texts = _unpacked(content)[text].take(places.values)
+                yield pa.RecordBatch.from_arrays([pa.array(part) for part in _tally(body.as_py() for body in texts)], ["gram", "n"])
 
-    chosen = blocks.select("block", F.explode("keys").alias("key")).distinct().join(keys.select(F.col(key).alias("key")), "key").select(F.col("block").alias("holder"), "key")
-    counted = blocks.select("block", "content").groupBy("block").cogroup(chosen.groupBy("holder")).applyInArrow(count, "gram bigint, n bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
+    held = blocks.select(F.col("block").alias("holder"), F.posexplode("keys").alias("place", "key"))
+    places = checkpointed(held.join(keys.select(F.col(key).alias("key")), "key").groupBy("holder").agg(F.collect_set("place").alias("places")))
+    size = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    chosen = blocks.join(F.broadcast(places) if size <= MAX_BROADCAST_PLACES else places, F.col("block") == F.col("holder"))
+    return chosen.select("content", "places").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def perplexity(docs: DataFrame, grams: DataFrame, text: str = "text") -> DataFrame:
@@ -199,7 +205,7 @@ def _scored(blocks: DataFrame, schema: StructType, grams: DataFrame, text: str)
         order = np.argsort(known)
         known, chances = known[order], chances[order]
         scored = []
-        for part in _unpacked(block):
+        for part in map(_unpacked, block["content"]):
             found = []
             for body in part[text]:
                 body = body.as_py() or ""

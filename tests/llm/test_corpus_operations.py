@@ -241,6 +241,15 @@ def test_perplexity_as_by_plain_counts(spark, docs, rows, monkeypatch):
         assert found[key]["perplexity"] == (pytest.approx(plain_perplexity(trusted, text), rel=1e-9) if text else None)
 
 
+def test_trusted_texts_are_counted_where_they_are_stored(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    blocks = language_model._packed(docs.select("doc_id", "text"), "text", "doc_id")
+    trusted = docs.where("doc_id < 30")
+    grams = language_model._grams_of(blocks, trusted.select("doc_id"), "doc_id", "text")
+    assert sorted(grams.collect()) == sorted(language_model.count_grams(trusted).collect())
+    assert "FlatMapCoGroups" not in grams._jdf.queryExecution().executedPlan().toString()
+
+
 def test_perplexity_of_an_empty_table(spark, docs):
     assert language_model.classify_quality(docs.limit(0), docs.select("doc_id")).count() == 0
 
