@@ -3,11 +3,11 @@
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing
 over characters as they are, so it serves every script. It is a table that
 grows with the trusted text and never leaves the cluster. Documents are packed
-into blocks where they are read, and the places of trusted documents go to the
-blocks that hold them, so texts move once, when they are scored. A block asks the table once for each n-gram
-that it holds, however often it occurs, so a common n-gram has no more rows
-than there are blocks. A document is kept if its perplexity is usual for
-trusted text of its language.
+into blocks where they are read, and texts stay there: the places of trusted
+documents go to the blocks that hold them, and so do the chances of n-grams. A
+block asks the table once for each n-gram that it holds, however often it
+occurs, so a common n-gram has no more rows than there are blocks. A document
+is kept if its perplexity is usual for trusted text of its language.
 """
 
 from __future__ import annotations
@@ -122,8 +122,9 @@ def _packed(docs: DataFrame, text: str, key: str | None = None) -> DataFrame:
     """``docs`` as compressed ``content`` of about BLOCK_BYTES of text; ``block`` is a hash of it.
 
     ``grams`` lists a block's distinct n-grams, and ``keys`` its keys if ``key`` is given.
-    So texts move through the cluster at a fraction of their size. Equal
-    blocks share a name, and a task that runs again names its blocks alike.
+    Blocks are stored by name, so what is found for them comes to them, and
+    texts are kept once, at a fraction of their size. Equal blocks share a
+    name, and a task that runs again names its blocks alike.
     """
 
     def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -159,7 +160,7 @@ def _packed(docs: DataFrame, text: str, key: str | None = None) -> DataFrame:
             yield packed(held)
 
     kind = StructType().add("block", LongType()).add("content", BinaryType()).add("grams", ArrayType(LongType()))
-    return stored(docs.mapInArrow(pack, kind.add("keys", ArrayType(docs.schema[key].dataType)) if key else kind))
+    return stored(docs.mapInArrow(pack, kind.add("keys", ArrayType(docs.schema[key].dataType)) if key else kind), by="block")
 
 
 def _unpacked(content: pa.BinaryScalar) -> pa.Table:

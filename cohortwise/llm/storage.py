@@ -35,14 +35,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return kept
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """As ``checkpointed``, but as a compressed table, for wide rows that repeat each other."""
-    spark, folder = df.sparkSession, f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(folder)
-    schema = df.schema
-    del df
+def stored(df: DataFrame, by: str | None = None) -> DataFrame:
+    """As ``checkpointed``, but as a compressed table, for wide rows that repeat each other.
+
+    If ``by`` is given, rows lie in buckets of that column, as many as a
+    shuffle has partitions. Grouping or joining by it then leaves them in place.
+    """
+    spark, name = df.sparkSession, f"table_{uuid.uuid4().hex}"
+    folder, schema = f"{shared_folder(spark)}/{name}", df.schema
+    written = df.write.format("parquet").option("compression", "zstd")
+    if by is None:
+        written.save(folder)
+    else:
+        # Spark knows buckets from its catalog alone. The table is external, so its files stay when its name goes.
+        named = f"spark_catalog.default.{name}"
+        written.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), by).saveAsTable(named, path=folder)
+    del df, written
     _release(spark.sparkContext)
-    return spark.read.schema(schema).parquet(folder)
+    if by is None:
+        return spark.read.schema(schema).parquet(folder)
+    table = spark.table(named)
+    spark.sql(f"DROP TABLE {named}")
+    return table
 
 
 def _release(context: SparkContext) -> None:

@@ -250,6 +250,20 @@ def test_trusted_texts_are_counted_where_they_are_stored(spark, docs, monkeypatc
     assert "FlatMapCoGroups" not in grams._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_are_scored_where_they_are_stored(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = language_model.perplexity(docs, language_model.count_grams(docs))
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The packed texts are the first input of the scoring; only n-grams and their chances are shuffled.
+    texts = plan[plan.index("FlatMapCoGroups"):plan.index("content#", plan.index("FileScan"))]
+    assert "Exchange" not in texts and "Exchange hashpartitioning(asker" in plan
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("table_")]
+
+
 def test_perplexity_of_an_empty_table(spark, docs):
     assert language_model.classify_quality(docs.limit(0), docs.select("doc_id")).count() == 0
 
